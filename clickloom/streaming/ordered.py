@@ -1,0 +1,303 @@
+"""Per-key stateful streaming jobs whose result depends on event-time order.
+
+Rows of a key reach a stateful operator in arrival order, not event-time
+order. Each processor here keeps the key's unreleased rows in list state
+and registers an event-time timer at each row's time. When the watermark
+passes a row's time no earlier row can still arrive, so rows up to the
+watermark are released in ``(ts_ms, seq)`` order and walked exactly as the
+batch jobs walk them. This makes the stream's final output equal to the
+batch result whatever the arrival split, provided no row is later than the
+watermark allowance.
+
+The processors run in ``transformWithStateInPandas`` (state in the
+configured state store, checkpointed with the query).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
+
+from clickloom.functions.text import normalized_type
+from clickloom.sources.tables import read_table_stream
+from clickloom.streaming.common import EVENT_TIME_ALLOWANCE, append_batches, dedup_stream, with_event_time
+
+
+def _plain(v):
+    """A pandas/numpy cell as a plain Python value (None for missing)."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+class OrderedRelease(StatefulProcessor):
+    """Buffer a key's rows; release those at or below the watermark in order.
+
+    Subclasses set ``ROW_SCHEMA`` (its first two fields must be ``ts_ms``
+    and ``seq``, then any others), ``OUTPUT_COLUMNS``, and implement
+    ``walk(key, rows, watermark)`` returning output tuples.
+    """
+
+    ROW_SCHEMA = "ts_ms bigint, seq bigint"
+    OUTPUT_COLUMNS: list[str] = []
+    INT_COLUMNS: list[str] = []
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", self.ROW_SCHEMA)
+        self.setup(handle)
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        """Create further state; called once per task."""
+
+    def sort_key(self, row: tuple) -> tuple:
+        return (row[0], row[1])
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        fields = [f.strip().split(" ")[0] for f in self.ROW_SCHEMA.split(",")]
+        for pdf in rows:
+            recs = [tuple(_plain(v) for v in r) for r in pdf[fields].itertuples(index=False)]
+            if recs:
+                self.buffer.appendList(recs)
+                for ts in {r[0] for r in recs}:
+                    self.handle.registerTimer(ts)
+        return iter([])
+
+    def handleExpiredTimer(
+        self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        wm = timerValues.getCurrentWatermarkInMs()
+        held = [tuple(r) for r in self.buffer.get()] if self.buffer.exists() else []
+        ready = sorted((r for r in held if r[0] <= wm), key=self.sort_key)
+        keep = [r for r in held if r[0] > wm]
+        if ready:
+            if keep:
+                self.buffer.put(keep)
+            else:
+                self.buffer.clear()
+        out = self.walk(key[0], ready, wm)
+        if out:
+            frame = pd.DataFrame(out, columns=self.OUTPUT_COLUMNS, dtype=object)
+            # Nullable 64-bit integers: never round-trip ids through float64.
+            yield frame.astype({c: "Int64" for c in self.INT_COLUMNS})
+
+    def walk(self, key, rows: list[tuple], watermark: int) -> list[tuple]:
+        raise NotImplementedError
+
+    def close(self) -> None:
+        pass
+
+
+class FailureRuns(OrderedRelease):
+    """Every ``n`` successive failures of a user (rows are failures only)."""
+
+    N = 3
+    ROW_SCHEMA = "ts_ms bigint, seq bigint"
+    OUTPUT_COLUMNS = ["user_id", "seq1", "seq2", "seq3", "ts1_ms", "ts2_ms", "ts3_ms"]
+    INT_COLUMNS = OUTPUT_COLUMNS[1:]
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.tail = handle.getListState("tail", "ts_ms bigint, seq bigint")
+
+    def walk(self, key, rows, watermark):
+        tail = [tuple(r) for r in self.tail.get()] if self.tail.exists() else []
+        out = []
+        for r in rows:
+            tail = (tail + [r])[-self.N :]
+            if len(tail) == self.N:
+                out.append((key, *[t[1] for t in tail], *[t[0] for t in tail]))
+        if rows:
+            self.tail.put(tail[-(self.N - 1) :])
+        return out
+
+
+class PayWithin(OrderedRelease):
+    """Each create with its first later pay: matched within ``WITHIN_MS``, else timeout."""
+
+    WITHIN_MS = 900_000
+    ROW_SCHEMA = "ts_ms bigint, seq bigint, kind string, user_id string"
+    OUTPUT_COLUMNS = ["create_seq", "order_id", "user_id", "status", "pay_seq", "create_ts_ms", "deadline_ts_ms"]
+    INT_COLUMNS = ["create_seq", "pay_seq", "create_ts_ms", "deadline_ts_ms"]
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.open = handle.getListState("open", "ts_ms bigint, seq bigint, user_id string")
+
+    def walk(self, key, rows, watermark):
+        open_ = [tuple(r) for r in self.open.get()] if self.open.exists() else []
+        out = []
+
+        def emit(c, status, pay_seq):
+            out.append((c[1], key, c[2], status, pay_seq, c[0], c[0] + self.WITHIN_MS))
+
+        for ts, seq, kind, user in rows:
+            if kind == "create":
+                open_.append((ts, seq, user))
+                self.handle.registerTimer(ts + self.WITHIN_MS)
+            elif kind == "pay":
+                for c in open_:
+                    if ts - c[0] < self.WITHIN_MS:
+                        emit(c, "matched", seq)
+                    else:
+                        emit(c, "timeout", None)
+                open_ = []
+        still = []
+        for c in open_:
+            if c[0] + self.WITHIN_MS <= watermark:
+                emit(c, "timeout", None)
+            else:
+                still.append(c)
+        if still:
+            self.open.put(still)
+        elif self.open.exists():
+            self.open.clear()
+        return out
+
+
+class Reconciler(OrderedRelease):
+    """One-to-one matching of app (side 0) and gateway (side 1) rows within ``TOLERANCE_MS``."""
+
+    TOLERANCE_MS = 5000
+    ROW_SCHEMA = "ts_ms bigint, seq bigint, side int"
+    OUTPUT_COLUMNS = ["order_id", "status", "app_seq", "gateway_seq"]
+    INT_COLUMNS = ["app_seq", "gateway_seq"]
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.pending = handle.getValueState("pending", "ts_ms bigint, seq bigint, side int")
+
+    def sort_key(self, row):
+        return (row[0], row[2], row[1])
+
+    def walk(self, key, rows, watermark):
+        p = tuple(self.pending.get()) if self.pending.exists() else None
+        out = []
+
+        def alone(q):
+            return (key, "app_only", q[1], None) if q[2] == 0 else (key, "gateway_only", None, q[1])
+
+        for r in rows:
+            if p is not None and r[0] - p[0] > self.TOLERANCE_MS:
+                out.append(alone(p))
+                p = None
+            if p is None:
+                p = r
+                self.handle.registerTimer(r[0] + self.TOLERANCE_MS)
+            elif p[2] != r[2]:
+                app, gw = (p, r) if p[2] == 0 else (r, p)
+                out.append((key, "matched", app[1], gw[1]))
+                p = None
+            else:
+                out.append((key, "superseded", p[1], None) if p[2] == 0 else (key, "superseded", None, p[1]))
+                p = r
+                self.handle.registerTimer(r[0] + self.TOLERANCE_MS)
+        if p is not None and p[0] + self.TOLERANCE_MS <= watermark:
+            out.append(alone(p))
+            p = None
+        if p is not None:
+            self.pending.update(p)
+        elif self.pending.exists():
+            self.pending.clear()
+        return out
+
+
+def _run(
+    keyed: DataFrame, key: str, processor: OrderedRelease, out_schema: str, out_path: str, checkpoint: str, trigger
+) -> StreamingQuery:
+    result = keyed.groupBy(key).transformWithStateInPandas(
+        statefulProcessor=processor,
+        outputStructType=out_schema,
+        outputMode="Append",
+        timeMode="EventTime",
+    )
+    return append_batches(result, out_path, checkpoint, trigger)
+
+
+def login_fail_alerts_stream(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    allowance: str = EVENT_TIME_ALLOWANCE,
+) -> StreamingQuery:
+    """Alerts on every three successive sign-in failures of a user, as events arrive."""
+    logins = read_table_stream(spark, source, "login_events", max_files_per_trigger)
+    fails = logins.where(F.coalesce(normalized_type("event_type") == "fail", F.lit(False)))
+    fails = dedup_stream(with_event_time(fails), "event_time", allowance)
+    return _run(
+        fails.select("user_id", "ts_ms", "seq", "event_time"),
+        "user_id",
+        FailureRuns(),
+        "user_id string, seq1 bigint, seq2 bigint, seq3 bigint, ts1_ms bigint, ts2_ms bigint, ts3_ms bigint",
+        out_path,
+        checkpoint,
+        trigger,
+    )
+
+
+def order_timeout_stream(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    allowance: str = EVENT_TIME_ALLOWANCE,
+) -> StreamingQuery:
+    """Each order creation reported as paid within 15 minutes or timed out, as events arrive."""
+    events = read_table_stream(spark, source, "order_events", max_files_per_trigger)
+    events = events.where(F.col("order_id").isNotNull() & F.col("ts_ms").isNotNull())
+    events = dedup_stream(with_event_time(events), "event_time", allowance)
+    rows = events.select(
+        "order_id", "ts_ms", "seq", normalized_type("event_type").alias("kind"), "user_id", "event_time"
+    )
+    return _run(
+        rows,
+        "order_id",
+        PayWithin(),
+        "create_seq bigint, order_id string, user_id string, status string, pay_seq bigint, "
+        "create_ts_ms bigint, deadline_ts_ms bigint",
+        out_path,
+        checkpoint,
+        trigger,
+    )
+
+
+def payment_reconciliation_stream(
+    spark: SparkSession,
+    app_source: str,
+    gateway_source: str,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    allowance: str = EVENT_TIME_ALLOWANCE,
+) -> StreamingQuery:
+    """App and provider payment feeds reconciled per order within 5 seconds, as both arrive."""
+    app = read_table_stream(spark, app_source, "app_payments", max_files_per_trigger)
+    gw = read_table_stream(spark, gateway_source, "gateway_payments", max_files_per_trigger)
+    app = dedup_stream(with_event_time(app), "event_time", allowance).select(
+        "order_id", "ts_ms", "seq", F.lit(0).alias("side"), "event_time"
+    )
+    gw = dedup_stream(with_event_time(gw), "event_time", allowance).select(
+        "order_id", "ts_ms", "seq", F.lit(1).alias("side"), "event_time"
+    )
+    return _run(
+        app.unionByName(gw),
+        "order_id",
+        Reconciler(),
+        "order_id string, status string, app_seq bigint, gateway_seq bigint",
+        out_path,
+        checkpoint,
+        trigger,
+    )
