@@ -14,8 +14,10 @@ its first order column:
 
 1. One aggregation finds keys with more than ``rows_per_bucket`` rows, with
    the range of their order values. Only those keys are split, and at most
-   ``MAX_SPLIT_KEYS`` of them (the biggest), so the broadcast table has a
-   fixed bound; any further key is still computed exactly, just unsplit.
+   ``MAX_SPLIT_KEYS`` of them (the biggest), so the list brought to the
+   driver and broadcast back has a fixed bound; any further key is still
+   computed exactly, just unsplit. With no hot key the plan is the plain
+   window.
 2. Each row of a hot key gets a bucket ``b``, a monotone function of its
    order value, so that a bucket holds about ``rows_per_bucket`` rows.
 3. Per ``(key, b)`` the bucket totals are aggregated (partial aggregation
@@ -80,39 +82,61 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
     )
 
 
+def _hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, rpb: int) -> list:
+    """Keys with more than ``rpb`` rows, with their order range; at most ``MAX_SPLIT_KEYS``.
+
+    One partial aggregation over the input; the result is bounded by
+    ``MAX_SPLIT_KEYS`` rows, so collecting it is safe at any scale.
+    """
+    o = F.col(order_col).cast("double")
+    if not keys:
+        row = df.agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi")).first()
+        return [row] if row["_n"] > rpb and row["_lo"] is not None else []
+    return (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+        .where(F.col("_n") > F.lit(rpb))
+        .orderBy(F.col("_n").desc())
+        .limit(MAX_SPLIT_KEYS)
+        .collect()
+    )
+
+
 def with_buckets(
     df: DataFrame,
     keys: Sequence[str],
     order_col: str,
     rpb: int,
 ) -> tuple[DataFrame, bool]:
-    """Add ``_b`` (bucket) and ``_hot`` columns; returns whether anything was split."""
+    """Add ``_b`` (bucket) and ``_hot`` columns; returns whether any key was split.
+
+    Rows of a hot key get ``_b = floor((order - lo) / width)`` with a width
+    that gives the key about ``rpb`` rows per bucket; all other rows get
+    ``_b = 0`` (one window partition per key, as usual).
+    """
+    hot = _hot_keys(df, keys, order_col, rpb)
+    if not hot:
+        return df.withColumn("_b", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False)), False
     o = F.col(order_col).cast("double")
     if not keys:
-        stats = df.agg(
-            F.count(F.lit(1)).alias("n"), F.min(o).alias("lo"), F.max(o).alias("hi")
-        ).first()
-        n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-        if n <= rpb or lo is None:
-            return df.withColumn("_b", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False)), False
-        width = (hi - lo + 1.0) / math.ceil(n / rpb)
-        b = F.floor((o - F.lit(lo)) / F.lit(width)).cast("bigint")
+        row = hot[0]
+        width = (row["_hi"] - row["_lo"] + 1.0) / math.ceil(row["_n"] / rpb)
+        b = F.floor((o - F.lit(row["_lo"])) / F.lit(width)).cast("bigint")
         return df.withColumn("_b", b).withColumn("_hot", F.lit(True)), True
-
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
-        .where(F.col("_n") > F.lit(rpb))
-        .orderBy(F.col("_n").desc())
-        .limit(MAX_SPLIT_KEYS)
-        .select(
-            *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
-            F.col("_lo"),
-            ((F.col("_hi") - F.col("_lo") + F.lit(1.0)) / F.ceil(F.col("_n") / F.lit(rpb))).alias("_w"),
-        )
+    spark = df.sparkSession
+    key_fields = [df.schema[k] for k in keys]
+    schema = ", ".join(
+        [f"_hk{i} {f.dataType.simpleString()}" for i, f in enumerate(key_fields)] + ["_lo double", "_w double"]
+    )
+    table = spark.createDataFrame(
+        [
+            (*[r[k] for k in keys], r["_lo"], (r["_hi"] - r["_lo"] + 1.0) / math.ceil(r["_n"] / rpb))
+            for r in hot
+        ],
+        schema,
     )
-    # Bounded by MAX_SPLIT_KEYS rows, so the broadcast is safe at any scale.
-    joined = df.join(F.broadcast(hot), _null_safe_on(df, hot, keys, "_hk"), "left")
+    # At most MAX_SPLIT_KEYS rows, so the broadcast has a fixed bound.
+    joined = df.join(F.broadcast(table), _null_safe_on(df, table, keys, "_hk"), "left")
     b = F.when(
         F.col("_lo").isNotNull(), F.floor((o - F.col("_lo")) / F.col("_w"))
     ).otherwise(F.lit(0)).cast("bigint")
@@ -137,6 +161,10 @@ def running(
     With ``exclusive=True`` the row itself is left out of its frame, so the
     first row of a key sees null. ``order`` should be unique within a key
     for a deterministic result.
+
+    When a key is split, the bucketed input is checkpointed to the shared
+    checkpoint folder: the bucket totals and the final window both read it,
+    so the upstream plan runs once and a lost executor does not replay it.
     """
     keys = list(keys)
     order = list(order)
@@ -144,8 +172,10 @@ def running(
     cols = df.columns
     x = df.select(*[F.col(c) for c in cols], *[a.value.alias(f"_v{i}") for i, a in enumerate(aggs)])
     x, split = with_buckets(x, keys, order[0], rpb)
-    data = x.withColumn("_k", F.lit(1))
     vnames = [f"_v{i}" for i in range(len(aggs))]
+    if split:
+        x = x.checkpoint(eager=True)
+    data = x.withColumn("_k", F.lit(1))
     if split:
         bucket_order = F.col("_b").desc() if descending else F.col("_b").asc()
         wb = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
@@ -163,8 +193,11 @@ def running(
             F.lit(0).alias("_k"),
         )
         data = data.unionByName(carry, allowMissingColumns=True)
+        part = [*keys, "_b"]
+    else:
+        part = keys
     w = (
-        Window.partitionBy(*keys, "_b")
+        Window.partitionBy(*part)
         .orderBy(F.col("_k").asc(), *_order_cols(order, descending))
         .rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     )
