@@ -70,33 +70,39 @@ def record_highs(df: DataFrame, ts_col: str, order_col: str = "seq", **kw) -> Da
     )
 
 
-def first_reaching(highs: DataFrame, thresholds: DataFrame, threshold_col: str, **kw) -> DataFrame:
-    """For each distinct threshold, the first record high with ``value >= threshold``.
-
-    Returns ``threshold_col, reach_value, reach_at`` (nulls when no record
-    reaches it). This is an as-of lookup: both sides are merged into one
-    value order and a running minimum is taken from the top down, so it is
-    a split scan rather than a range join. Callers join the result back on
-    the threshold.
+def first_reaching(
+    highs: DataFrame, thresholds: DataFrame, threshold_col: str, keys: Sequence[str] = (), **kw
+) -> DataFrame:
+    """For each distinct threshold (per key), the first record high with ``value >= threshold``.
+
+    ``highs`` holds ``keys, value, at`` with ``value`` increasing along ``at``;
+    returns ``keys, threshold_col, reach_value, reach_at`` (nulls when no
+    record reaches it). This is an as-of lookup: both sides are merged into
+    one value order per key and a running minimum is taken from the top
+    down, so it is a split scan rather than a range join. Callers join the
+    result back on the keys and threshold.
     """
+    keys = list(keys)
     points = highs.select(
+        *keys,
         F.col("value").alias("_v"),
         F.lit(1).alias("_kind"),
         F.struct(F.col("value").cast("bigint").alias("value"), F.col("at").cast("bigint").alias("at")).alias("_p"),
     )
-    asks = thresholds.select(F.col(threshold_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    asks = thresholds.select(*keys, F.col(threshold_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     asks = asks.select(
-        "_v", F.lit(0).alias("_kind"), F.lit(None).cast("struct<value:bigint,at:bigint>").alias("_p")
+        *keys, "_v", F.lit(0).alias("_kind"), F.lit(None).cast("struct<value:bigint,at:bigint>").alias("_p")
     )
     found = running(
         points.unionByName(asks),
-        [],
+        keys,
         ["_v", "_kind"],
         [Agg("_hit", "min", F.col("_p"))],
         descending=True,
         **kw,
     ).where(F.col("_kind") == 0)
     return found.select(
+        *keys,
         F.col("_v").alias(threshold_col),
         F.col("_hit.value").alias("reach_value"),
         F.col("_hit.at").alias("reach_at"),

@@ -374,3 +374,25 @@ f AS (SELECT "user", arg_min(ts_ms, seq) + 10000 AS fire FROM c GROUP BY "user")
 SELECT f."user", f.fire AS fire_ts_ms, count(*) FILTER (WHERE c.ts_ms <= f.fire) AS cnt
 FROM f JOIN c ON c."user" = f."user" GROUP BY 1, 2
 """
+
+
+def periodic_pv_rearmed(spark: SparkSession, data_dir: str, period_ms: int = 10_000) -> DataFrame:
+    """Each user's cumulative views every period, re-armed by the first click after each report."""
+    return timers.rearmed_report(read_clicks(spark, data_dir), period_ms).select("user", "fire_ts_ms", "cnt")
+
+
+# Direct walk per user in seq order, one recursion step per click.
+PERIODIC_PV_REARMED_SQL = """
+WITH RECURSIVE c AS (
+  SELECT "user", ts_ms, row_number() OVER (PARTITION BY "user" ORDER BY seq) AS rn
+  FROM (SELECT DISTINCT seq, "user", ts_ms FROM page_views
+        WHERE "user" IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL)
+), w("user", rn, fire) AS (
+  SELECT "user", rn, ts_ms + 10000 FROM c WHERE rn = 1
+  UNION ALL
+  SELECT c."user", c.rn, CASE WHEN c.ts_ms > w.fire THEN c.ts_ms + 10000 ELSE w.fire END
+  FROM w JOIN c ON c."user" = w."user" AND c.rn = w.rn + 1
+), f AS (SELECT DISTINCT "user", fire FROM w)
+SELECT f."user", f.fire AS fire_ts_ms, count(*) FILTER (WHERE c.ts_ms <= f.fire) AS cnt
+FROM f JOIN c ON c."user" = f."user" GROUP BY 1, 2
+"""

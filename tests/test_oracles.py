@@ -64,6 +64,7 @@ CASES = {
     "event_time_followups": (watermarks.event_time_followups, watermarks.EVENT_TIME_FOLLOWUPS_SQL),
     "processing_time_followups": (watermarks.processing_time_followups, watermarks.PROCESSING_TIME_FOLLOWUPS_SQL),
     "periodic_pv_report": (watermarks.periodic_pv_report, watermarks.PERIODIC_PV_REPORT_SQL),
+    "periodic_pv_rearmed": (watermarks.periodic_pv_rearmed, watermarks.PERIODIC_PV_REARMED_SQL),
     "window_join": (orders.window_join, orders.WINDOW_JOIN_SQL),
     "order_click_interval_join": (orders.order_click_interval_join, orders.ORDER_CLICK_INTERVAL_JOIN_SQL),
     "history_join": (orders.history_join, orders.HISTORY_JOIN_SQL),
@@ -86,3 +87,15 @@ def test_query_matches_sql(spark, data_root, name, dataset):
     fn, query = CASES[name]
     data_dir = os.path.join(data_root, dataset)
     assert_same(fn(spark, data_dir), data_dir, query)
+
+
+def test_rearmed_walk_with_users_across_batches(spark, data_root):
+    """Tiny Arrow batches make users span batches in the per-partition walk."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        assert_same(watermarks.periodic_pv_rearmed(spark, data_dir), data_dir, watermarks.PERIODIC_PV_REARMED_SQL)
+    finally:
+        spark.conf.set(key, old)
