@@ -85,7 +85,7 @@ def write_dedup_page_views(spark: SparkSession, data_dir: str, path: str) -> Non
 
 
 DEDUP_PAGE_VIEWS_SQL = """
-SELECT DISTINCT ON (seq) seq, "user", url, ts_ms, arrival_ts FROM page_views
+SELECT DISTINCT ON (seq) seq, "user", url, ts_ms, CAST(arrival_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrival_ts FROM page_views
 """
 
 
@@ -105,7 +105,7 @@ def filter_user(spark: SparkSession, data_dir: str, name: str = DEFAULT_NAME) ->
 
 
 FILTER_USER_SQL = """
-SELECT seq, "user", url, ts_ms, arrival_ts FROM page_views WHERE "user" = 'anonymous'
+SELECT seq, "user", url, ts_ms, CAST(arrival_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrival_ts FROM page_views WHERE "user" = 'anonymous'
 """
 
 
@@ -145,7 +145,7 @@ def route_by_user(
 
 
 ROUTE_BY_USER_SQL = """
-SELECT seq, "user", url, ts_ms, arrival_ts,
+SELECT seq, "user", url, ts_ms, CAST(arrival_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrival_ts,
        CASE WHEN "user" = 'anonymous' THEN 'first'
             WHEN "user" = 'u000000000' THEN 'second'
             ELSE 'main' END AS route

@@ -32,7 +32,7 @@ def partition_by_parity(spark: SparkSession, data_dir: str, n: int = 2) -> DataF
 
 
 PARTITION_BY_PARITY_SQL = """
-SELECT seq, "user", url, ts_ms, arrival_ts, CAST(((seq % 2) + 2) % 2 AS INTEGER) AS shard FROM page_views
+SELECT seq, "user", url, ts_ms, CAST(arrival_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrival_ts, CAST(((seq % 2) + 2) % 2 AS INTEGER) AS shard FROM page_views
 """
 
 
@@ -42,6 +42,6 @@ def replicate_to_shards(spark: SparkSession, data_dir: str, n: int = 4) -> DataF
 
 
 REPLICATE_TO_SHARDS_SQL = """
-SELECT seq, "user", url, ts_ms, arrival_ts, CAST(s.shard AS INTEGER) AS shard
+SELECT seq, "user", url, ts_ms, CAST(arrival_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS arrival_ts, CAST(s.shard AS INTEGER) AS shard
 FROM page_views, range(4) AS s(shard)
 """

@@ -20,7 +20,7 @@ from clickloom.operators.windows import (
     window_distinct,
     window_pv_uv,
 )
-from clickloom.sources.tables import one_per_seq, read_clicks, read_table
+from clickloom.sources.tables import one_per_seq, read_clicks, read_clicks_with_copies, read_table
 
 # DuckDB: clicks as the jobs define them, and a window start helper.
 CLICKS_CTE = """
@@ -109,8 +109,8 @@ MANUAL_WINDOW_URL_COUNT_SQL = _tumble_sql("url", 10_000)
 
 
 def window_uv(spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND) -> DataFrame:
-    """Exact distinct users per tumbling window."""
-    return window_distinct(read_clicks(spark, data_dir), [], "user", "ts_ms", size_ms, "uv")
+    """Exact distinct users per tumbling window (copies cannot change a distinct count)."""
+    return window_distinct(read_clicks_with_copies(spark, data_dir), [], "user", "ts_ms", size_ms, "uv")
 
 
 WINDOW_UV_SQL = (
@@ -191,8 +191,8 @@ FROM t JOIN r ON t.ws = r.ws AND r.rn = 1"""
 
 
 def hourly_top_urls_by_visitors(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Per hour, the ``n`` urls with the most distinct visitors."""
-    clicks = read_clicks(spark, data_dir).withColumn("_ws", window_start_ms("ts_ms", HOUR))
+    """Per hour, the ``n`` urls with the most distinct visitors (copies change nothing)."""
+    clicks = read_clicks_with_copies(spark, data_dir).withColumn("_ws", window_start_ms("ts_ms", HOUR))
     uv = clicks.select("_ws", "url", "user").distinct().groupBy("_ws", "url").agg(
         F.count(F.lit(1)).cast("bigint").alias("uv")
     )
@@ -234,8 +234,8 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) *
 
 
 def hourly_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct visitors per hour from mergeable HLL sketches."""
-    clicks = read_clicks(spark, data_dir)
+    """Approximate distinct visitors per hour from mergeable HLL sketches (copies change nothing)."""
+    clicks = read_clicks_with_copies(spark, data_dir)
     return sketches.approx_distinct(clicks, [window_start_ms("ts_ms", HOUR).alias("_ws")], "user").select(
         ms_to_ts("_ws").alias("window_start"), "uv_est"
     )
@@ -245,7 +245,7 @@ def daily_url_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per url per UTC day from mergeable HLL sketches."""
     from clickloom.functions.time import utc_date
 
-    clicks = read_clicks(spark, data_dir)
+    clicks = read_clicks_with_copies(spark, data_dir)
     return sketches.approx_distinct(clicks, [F.col("url"), utc_date("ts_ms").alias("day")], "user").select(
         "url", "day", "uv_est"
     )

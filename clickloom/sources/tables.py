@@ -61,3 +61,14 @@ def clicks(page_views: DataFrame) -> DataFrame:
 
 def read_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks(read_table(spark, data_dir, "page_views"))
+
+
+def read_clicks_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable clicks with re-delivered copies left in.
+
+    For results that only depend on the set of distinct values per group
+    (distinct users, sketches), exact copies change nothing, so these jobs
+    skip the ``seq`` shuffle that ``clicks`` needs.
+    """
+    pv = read_table(spark, data_dir, "page_views")
+    return pv.where(F.col("user").isNotNull() & F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
