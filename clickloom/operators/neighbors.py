@@ -1,21 +1,23 @@
 """Previous and next rows of a key without putting a hot key in one task.
 
 ``lag``/``lead`` over ``Window.partitionBy(key)`` hold a whole key in one
-task. Here every row first gets its rank within its key (a balanced
-``running`` count), then each row is sent to the anchors it is a neighbour
-of, ``(key, rank - offset)``, and one group per ``(key, rank)`` collects the
-row and its neighbours. Groups hold at most ``len(offsets) + 1`` rows and
-the shuffle key includes the rank, so a hot key spreads over all tasks.
+task. That plain window is used only when no key has more than
+``rows_per_bucket`` rows. Otherwise every row first gets its rank within its
+key (a balanced ``running`` count), then each row is sent to the anchors it
+is a neighbour of, ``(key, rank - offset)``, and one group per
+``(key, rank)`` collects the row and its neighbours. Groups hold at most
+``len(offsets) + 1`` rows and the shuffle key includes the rank, so a hot
+key spreads over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.scan import running_rank
+from clickloom.operators.scan import hot_keys, rows_per_bucket, running_rank
 
 
 def _suffix(off: int) -> str:
@@ -39,6 +41,19 @@ def with_neighbors(
     """
     keys = list(keys)
     offsets = [o for o in offsets if o != 0]
+    rpb = rows_per_bucket(df, rows_per_bucket_override)
+    if not hot_keys(df, keys, order[0], rpb):
+        # No key is large: one window gives the rank and the neighbours.
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+        pay = F.struct(*[F.col(c) for c in payload])
+        return df.select(
+            *df.columns,
+            F.row_number().over(w).cast("bigint").alias(rank_col),
+            *[
+                (F.lag(pay, -off) if off < 0 else F.lead(pay, off)).over(w).alias(_suffix(off))
+                for off in offsets
+            ],
+        )
     ranked = running_rank(df, keys, order, rank_col, rows_per_bucket_override=rows_per_bucket_override)
     cols = ranked.columns
     roles = [0, *offsets]

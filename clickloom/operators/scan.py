@@ -82,7 +82,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
     )
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, rpb: int) -> list:
+def hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, rpb: int) -> list:
     """Keys with more than ``rpb`` rows, with their order range; at most ``MAX_SPLIT_KEYS``.
 
     One partial aggregation over the input; the result is bounded by
@@ -114,7 +114,7 @@ def with_buckets(
     that gives the key about ``rpb`` rows per bucket; all other rows get
     ``_b = 0`` (one window partition per key, as usual).
     """
-    hot = _hot_keys(df, keys, order_col, rpb)
+    hot = hot_keys(df, keys, order_col, rpb)
     if not hot:
         return df.withColumn("_b", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False)), False
     o = F.col(order_col).cast("double")

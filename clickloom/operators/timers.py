@@ -133,11 +133,11 @@ def rearmed_report(clicks: DataFrame, period_ms: int = 10_000, **kw) -> DataFram
     bounded users are hash-partitioned and sorted by ``(user, seq)`` so one
     pass over each partition walks all of its users.
     """
-    from clickloom.operators.scan import _hot_keys, rows_per_bucket
+    from clickloom.operators.scan import hot_keys, rows_per_bucket
 
     rpb = rows_per_bucket(clicks, kw.get("rows_per_bucket_override"))
     rows = clicks.select("user", "seq", "ts_ms")
-    hot = _hot_keys(rows, ["user"], "seq", rpb)
+    hot = hot_keys(rows, ["user"], "seq", rpb)
     schema = "user string, fire_ts_ms bigint, cnt bigint"
 
     def walk_users(batches):
