@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clickloom.functions.time import HOUR, SECOND, ms_to_ts, ts_to_us, window_start_ms, window_start_us
 from clickloom.operators import sketches
 from clickloom.operators.windows import (
-    bounds,
     early_firing_count as early_firing,
     top_n,
     window_count,
