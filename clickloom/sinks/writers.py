@@ -33,23 +33,41 @@ def user_lines(page_views: DataFrame) -> DataFrame:
     return page_views.where(F.col("user").isNotNull()).select("user")
 
 
-def write_text(df: DataFrame, path: str, max_records_per_file: int = 10_000_000) -> None:
-    """Write a one-column DataFrame as UTF-8 text files, rolling to a new file every
-    ``max_records_per_file`` lines (a row-count stand-in for a byte limit)."""
-    df.write.mode("overwrite").option("maxRecordsPerFile", str(max_records_per_file)).text(path)
+def records_per_file(df: DataFrame, max_file_bytes: int = 1 << 30) -> int:
+    """Lines per file that keep a file near ``max_file_bytes``, from the average UTF-8 line size."""
+    col = df.columns[0]
+    avg = df.agg(F.avg(F.octet_length(F.col(col)) + F.lit(1))).first()[0]
+    return max(1, int(max_file_bytes // (avg or 1)))
+
+
+def write_text(df: DataFrame, path: str, max_file_bytes: int = 1 << 30) -> None:
+    """Write a one-column DataFrame as UTF-8 text files, one value per line.
+
+    A task starts a new file once the open one holds about ``max_file_bytes``
+    (Spark's file writer caps files by record count, so the count is derived
+    from the average line size).
+    """
+    per_file = records_per_file(df, max_file_bytes)
+    df.write.mode("overwrite").option("maxRecordsPerFile", str(per_file)).text(path)
 
 
 def write_text_stream(
-    df: DataFrame, path: str, checkpoint: str, roll_interval: str = "5 minutes", max_records_per_file: int = 10_000_000
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    roll_interval: str = "5 minutes",
+    max_records_per_file: int = 10_000_000,
+    trigger: dict | None = None,
 ):
     """Streaming text sink: each trigger (by default every 5 minutes) opens new part
-    files, so files roll by age and idleness; ``maxRecordsPerFile`` caps their size."""
+    files, so files roll by age and idleness; ``maxRecordsPerFile`` caps their size.
+    The file sink's log makes the output exactly-once across restarts."""
     return (
         df.writeStream.format("text")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .option("maxRecordsPerFile", str(max_records_per_file))
-        .trigger(processingTime=roll_interval)
+        .trigger(**(trigger or {"processingTime": roll_interval}))
         .start()
     )
 
