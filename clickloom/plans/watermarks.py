@@ -248,9 +248,10 @@ def allowed_lateness_url_count(
     re-fires the window with the on-time count plus the late rows so far.
     Too-late rows are never counted (see ``late_events``).
     """
+    # Read by three branches below: stored once rather than re-parsed and re-scanned.
     c = classify_feed(spark, data_dir, size_ms, delay_ms, allowed_ms).select(
         "seq", "url", "ts_ms", "_ws", "status", "_prior"
-    )
+    ).checkpoint()
     on_time = c.where(F.col("status") == "on_time").groupBy("url", "_ws").agg(
         F.count(F.lit(1)).cast("bigint").alias("_on")
     )
@@ -297,7 +298,10 @@ def window_close_report(
     dropped. ``close_wm_ms`` is the first watermark value at or past the
     window's last millisecond, or null when only the end of input closed it.
     """
-    c = classify_feed(spark, data_dir, size_ms, delay_ms, 0).select("seq", "user", "ts_ms", "_ws", "status", "_prior")
+    # Read by two branches below: stored once rather than re-parsed and re-scanned.
+    c = classify_feed(spark, data_dir, size_ms, delay_ms, 0).select(
+        "seq", "user", "ts_ms", "_ws", "status", "_prior"
+    ).checkpoint()
     counts = c.where(F.col("status") == "on_time").groupBy("user", "_ws").agg(
         F.count(F.lit(1)).cast("bigint").alias("cnt")
     )
