@@ -117,15 +117,17 @@ def early_firing_count(
 
     Ticks of a window are ``start + k * tick_ms`` below ``end`` plus
     ``end - 1``. Each row is counted once, at the index of the first tick at
-    or after it; the at most ``size/tick + 1`` tick counts of a window are
-    then accumulated in an array, so no row is copied per tick.
+    or after it (a partial aggregation); only those per-tick counts, at most
+    ``size/tick + 1`` per key and window, fan out to the later ticks and are
+    summed, so no raw row is copied per tick.
     """
     n_ticks = -(-size_ms // tick_ms)
     offsets = [k * tick_ms for k in range(n_ticks) if k * tick_ms < size_ms - 1] + [size_ms - 1]
+    last = len(offsets) - 1
     d = F.col(ts_col) - F.col("_ws")
     # Index of the first tick offset >= d; offsets are sorted ascending.
-    first_tick = F.lit(len(offsets) - 1)
-    for i in range(len(offsets) - 2, -1, -1):
+    first_tick = F.lit(last)
+    for i in range(last - 1, -1, -1):
         first_tick = F.when(d <= F.lit(offsets[i]), F.lit(i)).otherwise(first_tick)
     per_tick = (
         with_window(df, ts_col, size_ms)
@@ -133,24 +135,14 @@ def early_firing_count(
         .groupBy(key, "_ws", "_t")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    per_window = per_tick.groupBy(key, "_ws").agg(
-        F.collect_list(F.struct("_t", "_c")).alias("_ticks")
-    )
+    fanned = per_tick.withColumn("_k", F.explode(F.sequence(F.col("_t"), F.lit(last))))
+    totals = fanned.groupBy(key, "_ws", "_k").agg(F.sum("_c").cast("bigint").alias("cnt"))
     offs = F.array(*[F.lit(o).cast("bigint") for o in offsets])
-    cumulative = F.transform(
-        F.sequence(F.lit(0), F.lit(len(offsets) - 1)),
-        lambda k: F.struct(
-            (F.col("_ws") + F.element_at(offs, k + 1)).alias("tick_ms"),
-            F.aggregate(
-                F.filter(F.col("_ticks"), lambda e: e["_t"] <= k),
-                F.lit(0).cast("bigint"),
-                lambda acc, e: acc + e["_c"],
-            ).alias("cnt"),
-        ),
-    )
-    exploded = per_window.select(key, "_ws", F.explode(cumulative).alias("_x"))
-    return exploded.where(F.col("_x.cnt") > 0).select(
-        key, *bounds("_ws", size_ms), F.col("_x.tick_ms").alias("tick_ms"), F.col("_x.cnt").alias("cnt")
+    return totals.select(
+        key,
+        *bounds("_ws", size_ms),
+        (F.col("_ws") + F.element_at(offs, F.col("_k") + 1)).alias("tick_ms"),
+        "cnt",
     )
 
 
