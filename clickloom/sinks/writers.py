@@ -223,17 +223,36 @@ def write_with_client(df: DataFrame, open_client: Callable[[int], Client]) -> No
 
 
 class FileClient:
-    """A client writing JSON lines to one file per task under a shared folder."""
+    """A client writing JSON lines, one file per partition, under a shared folder.
+
+    Lines go to a temporary file named after the task attempt and are
+    renamed into ``part-<partition>.jsonl`` on close, so a retried task
+    replaces the file of a failed attempt instead of adding rows twice.
+    """
 
     def __init__(self, folder: str, partition_id: int) -> None:
+        from pyspark import TaskContext
+
         os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"part-{partition_id:05d}-{uuid.uuid4().hex}.jsonl")
-        self._fh: Any = open(self._path, "w", encoding="utf-8")
+        ctx = TaskContext.get()
+        attempt = ctx.taskAttemptId() if ctx else uuid.uuid4().int
+        self._final = os.path.join(folder, f"part-{partition_id:05d}.jsonl")
+        self._tmp = os.path.join(folder, f".part-{partition_id:05d}.{attempt}.tmp")
+        self._fh: Any = open(self._tmp, "w", encoding="utf-8")
+        self._ok = True
 
     def write(self, row: Row) -> None:
         import json
 
-        self._fh.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
+        try:
+            self._fh.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
+        except Exception:
+            self._ok = False
+            raise
 
     def close(self) -> None:
         self._fh.close()
+        if self._ok:
+            os.replace(self._tmp, self._final)
+        else:
+            os.remove(self._tmp)

@@ -128,3 +128,22 @@ def test_parse_accepts_signs_and_rejects_overflow(spark, tmp_path):
     assert got[6][3] is False and got[7][3] is False
     assert got[8] == ("", "./t", 3, True)
     assert got[9] == ("g", "./s", 4, True)
+
+
+def test_read_text_files_numbers_lines_per_file(spark, tmp_path):
+    from clickloom.plans.text import read_text_files, tokenize
+
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    # Made-up text files: a trailing newline, a blank line and a line of spaces.
+    (folder / "a.txt").write_text("hello world\nhello  there\n", encoding="utf-8")
+    (folder / "b.txt").write_text("one\n\n   \nlast", encoding="utf-8")
+    rows = read_text_files(spark, str(folder)).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["source_file"].rsplit("/", 1)[-1], []).append((r["line_id"], r["line"]))
+    assert sorted(by_file["a.txt"]) == [(0, "hello world"), (1, "hello  there")]
+    assert sorted(by_file["b.txt"]) == [(0, "one"), (1, ""), (2, "   "), (3, "last")]
+    words = [(r["pos"], r["word"]) for r in tokenize(spark.createDataFrame(
+        [(1, "hello  there "), (2, ""), (3, "   ")], "line_id bigint, line string")).orderBy("line_id", "pos").collect()]
+    assert words == [(1, "hello"), (2, ""), (3, "there"), (1, "")]
