@@ -19,7 +19,8 @@ its first order column:
    computed exactly, just unsplit. With no hot key the plan is the plain
    window.
 2. Each row of a hot key gets a bucket ``b``, a monotone function of its
-   order value, so that a bucket holds about ``rows_per_bucket`` rows.
+   order value: ``ceil(n / rows_per_bucket)`` equal slices of the key's
+   0.1%..99.9% quantile range, outliers clamped into the edge buckets.
 3. Per ``(key, b)`` the bucket totals are aggregated (partial aggregation
    before the shuffle) and turned into "carry" totals of all earlier
    buckets by a window over the small bucket table.
@@ -83,18 +84,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, rpb: int) -> list:
-    """Keys with more than ``rpb`` rows, with their order range; at most ``MAX_SPLIT_KEYS``.
+    """Keys with more than ``rpb`` rows, with their row count; at most ``MAX_SPLIT_KEYS``.
 
     One partial aggregation over the input; the result is bounded by
     ``MAX_SPLIT_KEYS`` rows, so collecting it is safe at any scale.
     """
-    o = F.col(order_col).cast("double")
     if not keys:
-        row = df.agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi")).first()
-        return [row] if row["_n"] > rpb and row["_lo"] is not None else []
+        n = df.agg(F.count(F.lit(1)).alias("_n")).first()["_n"]
+        return [{"_n": n}] if n > rpb else []
     return (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi"))
+        .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > F.lit(rpb))
         .orderBy(F.col("_n").desc())
         .limit(MAX_SPLIT_KEYS)
@@ -102,6 +102,25 @@ def hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, rpb: int) -> li
     )
 
 
+def _ranges(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Per key, the 0.1% and 99.9% quantiles of the order column (bucket range).
+
+    Quantiles rather than min and max, so a few outliers (a bogus time a
+    year away) do not stretch the buckets; outliers fall into the edge
+    buckets instead.
+    """
+    o = F.col(order_col).cast("double")
+    q = F.percentile_approx(o, [0.001, 0.999], 1000)
+    return df.groupBy(*keys).agg(q[0].alias("_lo"), q[1].alias("_hi"))
+
+
+def _bucket(o: Column, lo: Column, hi: Column, nb: Column) -> Column:
+    """Monotone bucket of ``o`` among ``nb`` equal slices of ``[lo, hi]``, clamped."""
+    width = (hi - lo + F.lit(1.0)) / nb
+    raw = F.floor((o - lo) / width)
+    return F.least(F.greatest(raw, F.lit(0)), nb - F.lit(1)).cast("bigint")
+
+
 def with_buckets(
     df: DataFrame,
     keys: Sequence[str],
@@ -110,38 +129,45 @@ def with_buckets(
 ) -> tuple[DataFrame, bool]:
     """Add ``_b`` (bucket) and ``_hot`` columns; returns whether any key was split.
 
-    Rows of a hot key get ``_b = floor((order - lo) / width)`` with a width
-    that gives the key about ``rpb`` rows per bucket; all other rows get
-    ``_b = 0`` (one window partition per key, as usual).
+    A hot key with ``n`` rows gets ``ceil(n / rpb)`` buckets, equal slices of
+    its central order range, so a bucket holds about ``rpb`` rows; all other
+    rows get ``_b = 0`` (one window partition per key, as usual).
     """
     hot = hot_keys(df, keys, order_col, rpb)
     if not hot:
         return df.withColumn("_b", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False)), False
     o = F.col(order_col).cast("double")
     if not keys:
-        row = hot[0]
-        width = (row["_hi"] - row["_lo"] + 1.0) / math.ceil(row["_n"] / rpb)
-        b = F.floor((o - F.lit(row["_lo"])) / F.lit(width)).cast("bigint")
+        r = _ranges(df, [], order_col).first()
+        nb = F.lit(float(math.ceil(hot[0]["_n"] / rpb)))
+        b = _bucket(o, F.lit(r["_lo"]), F.lit(r["_hi"]), nb)
         return df.withColumn("_b", b).withColumn("_hot", F.lit(True)), True
     spark = df.sparkSession
     key_fields = [df.schema[k] for k in keys]
     schema = ", ".join(
-        [f"_hk{i} {f.dataType.simpleString()}" for i, f in enumerate(key_fields)] + ["_lo double", "_w double"]
+        [f"_hk{i} {f.dataType.simpleString()}" for i, f in enumerate(key_fields)] + ["_nb double"]
+    )
+    table = spark.createDataFrame(
+        [(*[r[k] for k in keys], float(math.ceil(r["_n"] / rpb))) for r in hot], schema
     )
+    # At most MAX_SPLIT_KEYS rows, so the broadcast has a fixed bound.
+    hot_rows = df.join(F.broadcast(table), _null_safe_on(df, table, keys, "_hk"), "inner")
+    ranges = _ranges(hot_rows, keys, order_col).collect()
+    counts = {tuple(h[k] for k in keys): h["_n"] for h in hot}
     table = spark.createDataFrame(
         [
-            (*[r[k] for k in keys], r["_lo"], (r["_hi"] - r["_lo"] + 1.0) / math.ceil(r["_n"] / rpb))
-            for r in hot
+            (*key, float(math.ceil(counts[key] / rpb)), r["_lo"], r["_hi"])
+            for r in ranges
+            for key in [tuple(r[k] for k in keys)]
         ],
-        schema,
+        schema + ", _lo double, _hi double",
     )
-    # At most MAX_SPLIT_KEYS rows, so the broadcast has a fixed bound.
     joined = df.join(F.broadcast(table), _null_safe_on(df, table, keys, "_hk"), "left")
     b = F.when(
-        F.col("_lo").isNotNull(), F.floor((o - F.col("_lo")) / F.col("_w"))
+        F.col("_lo").isNotNull(), _bucket(o, F.col("_lo"), F.col("_hi"), F.col("_nb"))
     ).otherwise(F.lit(0)).cast("bigint")
     out = joined.withColumn("_b", b).withColumn("_hot", F.col("_lo").isNotNull())
-    return out.drop("_lo", "_w", *[f"_hk{i}" for i in range(len(keys))]), True
+    return out.drop("_lo", "_hi", "_nb", *[f"_hk{i}" for i in range(len(keys))]), True
 
 
 def running(

@@ -100,3 +100,19 @@ def test_neighbors(spark, rpb):
         def t(s):
             return None if s is None else (s["seq"], s["v"])
         assert (r["rank_no"], t(r["prev1"]), t(r["next1"]), t(r["next2"])) == want[r["seq"]]
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_buckets_stay_balanced_with_outliers(spark, keys):
+    # Event times spread over a day, plus two bogus ones far away (time 0 and years later).
+    rnd = random.Random(3)
+    base = 1_717_000_000_000
+    rows = [("hot", base + rnd.randint(0, 86_400_000)) for _ in range(2000)]
+    rows += [("hot", 0), ("hot", base * 2)]
+    df = spark.createDataFrame(rows, "k string, ts bigint")
+    from clickloom.operators.scan import with_buckets
+
+    out, split = with_buckets(df, keys, "ts", 100)
+    assert split
+    sizes = [r["count"] for r in out.groupBy("_b").count().collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 3 * 100
