@@ -19,8 +19,9 @@ its first order column:
    computed exactly, just unsplit. With no hot key the plan is the plain
    window.
 2. Each row of a hot key gets a bucket ``b``, a monotone function of its
-   order value: ``ceil(n / rows_per_bucket)`` equal slices of the key's
-   0.1%..99.9% quantile range, outliers clamped into the edge buckets.
+   order value: slices sized from the key's interquartile range so that a
+   bucket holds about ``rows_per_bucket`` rows; outliers get labels of
+   their own rather than stretching the slices.
 3. Per ``(key, b)`` the bucket totals are aggregated (partial aggregation
    before the shuffle) and turned into "carry" totals of all earlier
    buckets by a window over the small bucket table.
@@ -103,22 +104,23 @@ def hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, rpb: int) -> li
 
 
 def _ranges(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Per key, the 0.1% and 99.9% quantiles of the order column (bucket range).
-
-    Quantiles rather than min and max, so a few outliers (a bogus time a
-    year away) do not stretch the buckets; outliers fall into the edge
-    buckets instead.
-    """
+    """Per key, the lower and upper quartiles of the order column."""
     o = F.col(order_col).cast("double")
-    q = F.percentile_approx(o, [0.001, 0.999], 1000)
+    q = F.percentile_approx(o, [0.25, 0.75], 10_000)
     return df.groupBy(*keys).agg(q[0].alias("_lo"), q[1].alias("_hi"))
 
 
 def _bucket(o: Column, lo: Column, hi: Column, nb: Column) -> Column:
-    """Monotone bucket of ``o`` among ``nb`` equal slices of ``[lo, hi]``, clamped."""
-    width = (hi - lo + F.lit(1.0)) / nb
-    raw = F.floor((o - lo) / width)
-    return F.least(F.greatest(raw, F.lit(0)), nb - F.lit(1)).cast("bigint")
+    """Monotone bucket label of ``o``: slices of the middle half of a key's order values.
+
+    Half of the ``nb`` buckets cover the interquartile range, so a bucket
+    holds about ``n / nb`` rows where the values are dense. Buckets are only
+    labels: a value far outside (a bogus time years away) gets its own label
+    instead of stretching everyone's slices, and only non-empty buckets ever
+    exist in the bucket table.
+    """
+    width = F.greatest((hi - lo) / F.greatest(nb / F.lit(2.0), F.lit(1.0)), F.lit(1.0))
+    return F.floor((o - lo) / width).cast("bigint")
 
 
 def with_buckets(
@@ -129,9 +131,9 @@ def with_buckets(
 ) -> tuple[DataFrame, bool]:
     """Add ``_b`` (bucket) and ``_hot`` columns; returns whether any key was split.
 
-    A hot key with ``n`` rows gets ``ceil(n / rpb)`` buckets, equal slices of
-    its central order range, so a bucket holds about ``rpb`` rows; all other
-    rows get ``_b = 0`` (one window partition per key, as usual).
+    A hot key with ``n`` rows is cut into about ``ceil(n / rpb)`` buckets
+    (see ``_bucket``), so a bucket holds about ``rpb`` rows; all other rows
+    get ``_b = 0`` (one window partition per key, as usual).
     """
     hot = hot_keys(df, keys, order_col, rpb)
     if not hot:

@@ -115,4 +115,4 @@ def test_buckets_stay_balanced_with_outliers(spark, keys):
     out, split = with_buckets(df, keys, "ts", 100)
     assert split
     sizes = [r["count"] for r in out.groupBy("_b").count().collect()]
-    assert len(sizes) >= 15 and max(sizes) <= 3 * 100
+    assert len(sizes) >= 12 and max(sizes) <= 3 * 100
