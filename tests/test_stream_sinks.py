@@ -38,3 +38,18 @@ def test_text_stream_and_upsert_store(spark, odd, tmp_path):
         SELECT "user", arg_max(url, seq), max(seq) FROM '{src}'
         WHERE "user" IS NOT NULL AND url IS NOT NULL GROUP BY 1""").fetchall()}
     assert got == want
+
+
+def test_select_clicks_stream_appends_every_row(spark, odd, tmp_path):
+    from clickloom.streaming.common import read_batches
+    from clickloom.streaming.jobs import select_clicks_stream
+
+    folder = tmp_path / "source"
+    folder.mkdir()
+    os.symlink(os.path.join(odd, "page_views.parquet"), folder / "part-0.parquet")
+    q = select_clicks_stream(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = sorted((r["url"] or "", r["user"] or "") for r in read_batches(spark, str(tmp_path / "out")).collect())
+    want = sorted((u or "", n or "") for u, n in duckdb.connect().execute(
+        f"""SELECT url, "user" FROM '{odd}/page_views.parquet'""").fetchall())
+    assert got == want
