@@ -13,7 +13,7 @@ from clickloom.plans import orders
 
 
 def walk(rows, tolerance=5000):
-    """Reference walk: rows are (order_id, side, seq, ts); side 0 = app, 1 = gateway."""
+    """Direct walk: rows are (order_id, side, seq, ts); side 0 = app, 1 = gateway."""
     out = []
     by_key = {}
     for r in rows:
