@@ -180,6 +180,7 @@ def running(
     *,
     exclusive: bool = False,
     descending: bool = False,
+    distinct: bool = False,
     rows_per_bucket_override: int | None = None,
 ) -> DataFrame:
     """Add one column per ``Agg``: its aggregate over the key's rows up to each row.
@@ -190,6 +191,12 @@ def running(
     first row of a key sees null. ``order`` should be unique within a key
     for a deterministic result.
 
+    With ``distinct=True`` rows equal in the keys and ``order`` are taken as
+    copies of one row (re-deliveries): one is kept and counted once. Copies
+    share a key and a bucket, so they meet in the same window partition,
+    sorted next to each other; a ``lag`` over the same window marks them,
+    which saves the separate de-duplication shuffle.
+
     When a key is split, the bucketed input is checkpointed to the shared
     checkpoint folder: the bucket totals and the final window both read it,
     so the upstream plan runs once and a lost executor does not replay it.
@@ -209,11 +216,10 @@ def running(
         wb = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
             Window.unboundedPreceding, -1
         )
-        totals = (
-            x.where(F.col("_hot"))
-            .groupBy(*keys, "_b")
-            .agg(*[_OPS[a.op](v).alias(v) for a, v in zip(aggs, vnames)])
-        )
+        hot_rows = x.where(F.col("_hot"))
+        if distinct:
+            hot_rows = hot_rows.groupBy(*keys, "_b", *order).agg(*[F.first(v).alias(v) for v in vnames])
+        totals = hot_rows.groupBy(*keys, "_b").agg(*[_OPS[a.op](v).alias(v) for a, v in zip(aggs, vnames)])
         carry = totals.select(
             *keys,
             "_b",
@@ -224,17 +230,22 @@ def running(
         part = [*keys, "_b"]
     else:
         part = keys
-    w = (
-        Window.partitionBy(*part)
-        .orderBy(F.col("_k").asc(), *_order_cols(order, descending))
-        .rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
-    )
+    ordered = Window.partitionBy(*part).orderBy(F.col("_k").asc(), *_order_cols(order, descending))
+    w = ordered.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    if distinct:
+        ident = F.struct(*[F.col(c) for c in order])
+        data = data.withColumn("_dup", F.coalesce(F.lag(ident).over(ordered) == ident, F.lit(False)))
+        keep = ~F.col("_dup")
+        values = [F.when(keep, F.col(v)) for v in vnames]
+    else:
+        keep = F.lit(True)
+        values = [F.col(v) for v in vnames]
     out = data.select(
         *[F.col(c) for c in cols],
-        F.col("_k"),
-        *[_OPS[a.op](v).over(w).alias(a.name) for a, v in zip(aggs, vnames)],
-    )
-    return out.where(F.col("_k") == 1).drop("_k")
+        (F.col("_k") == 1) & keep,
+        *[_OPS[a.op](v).over(w).alias(a.name) for a, v in zip(aggs, values)],
+    ).toDF(*cols, "_keep", *[a.name for a in aggs])
+    return out.where(F.col("_keep")).drop("_keep")
 
 
 def running_rank(

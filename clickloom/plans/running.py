@@ -1,8 +1,10 @@
 """Per-user running aggregates over the click log in arrival (``seq``) order.
 
 Each emits one updated result per click. Copies of a re-delivered click
-count once (``one_per_seq``). Keys are split into ``seq`` ranges when hot,
-so ``anonymous`` does not end up in one task.
+count once: the scans drop them inside their own window partition
+(``distinct=True``), so there is no separate de-duplication shuffle. Keys
+are split into ``seq`` ranges when hot, so ``anonymous`` does not end up in
+one task.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators import aggregates
-from clickloom.sources.tables import one_per_seq, read_table
+from clickloom.sources.tables import read_table
 
 
 def _users(spark: SparkSession, data_dir: str, *extra_not_null: str) -> DataFrame:
@@ -19,12 +21,12 @@ def _users(spark: SparkSession, data_dir: str, *extra_not_null: str) -> DataFram
     cond = F.col("user").isNotNull()
     for c in extra_not_null:
         cond = cond & F.col(c).isNotNull()
-    return one_per_seq(pv.where(cond).select("seq", "user", "url", "ts_ms"))
+    return pv.where(cond).select("seq", "user", "url", "ts_ms")
 
 
 def keyed_reduce_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each click, the number of that user's clicks so far."""
-    return aggregates.running_count(_users(spark, data_dir), ["user"], ["seq"], "cnt").select(
+    return aggregates.running_count(_users(spark, data_dir), ["user"], ["seq"], "cnt", distinct=True).select(
         "seq", "user", "cnt"
     )
 
@@ -37,7 +39,7 @@ SELECT seq, "user", count(*) OVER (PARTITION BY "user" ORDER BY seq) AS cnt FROM
 
 def running_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, after each click: earliest and latest event time so far, first url."""
-    out = aggregates.running_min_max(_users(spark, data_dir), ["user"], ["seq"], "ts_ms", "url")
+    out = aggregates.running_min_max(_users(spark, data_dir), ["user"], ["seq"], "ts_ms", "url", distinct=True)
     return out.select("seq", "user", "first_url", "min_ts_ms", "max_ts_ms")
 
 
@@ -54,7 +56,7 @@ FROM d
 def running_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, after each click, the click with the latest event time so far."""
     users = _users(spark, data_dir, "ts_ms")
-    out = aggregates.running_max_by(users, ["user"], "seq", "ts_ms", ["seq", "url", "ts_ms"])
+    out = aggregates.running_max_by(users, ["user"], "seq", "ts_ms", ["seq", "url", "ts_ms"], distinct=True)
     return out.select("seq", "user", "best_seq", "best_url", "best_ts_ms")
 
 
@@ -71,7 +73,7 @@ SELECT seq, "user", best.s AS best_seq, best.u AS best_url, best.t AS best_ts_ms
 
 def running_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each click, the user with the most clicks so far; the latest to reach it leads."""
-    return aggregates.running_leader(_users(spark, data_dir), "user", "seq").select("seq", "leader", "cnt")
+    return aggregates.running_leader(_users(spark, data_dir), "user", "seq", distinct=True).select("seq", "leader", "cnt")
 
 
 RUNNING_LEADER_SQL = """
@@ -84,7 +86,7 @@ SELECT seq, best.u AS leader, best.c AS cnt FROM m
 
 def user_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user click count as ``+I`` / ``-U`` / ``+U`` changes, one or two per click."""
-    return aggregates.count_changelog(_users(spark, data_dir), "user", "seq").select("seq", "op", "user", "cnt")
+    return aggregates.count_changelog(_users(spark, data_dir), "user", "seq", distinct=True).select("seq", "op", "user", "cnt")
 
 
 USER_COUNT_CHANGELOG_SQL = """

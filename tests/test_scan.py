@@ -116,3 +116,30 @@ def test_buckets_stay_balanced_with_outliers(spark, keys):
     assert split
     sizes = [r["count"] for r in out.groupBy("_b").count().collect()]
     assert len(sizes) >= 12 and max(sizes) <= 3 * 100
+
+
+@pytest.mark.parametrize("rpb", [5, 10_000])
+def test_running_distinct_counts_copies_once(spark, rpb):
+    rows = _rows(200, seed=11)
+    copies = rows + rows[::3] + rows[::7]  # re-delivered copies, identical rows
+    df = spark.createDataFrame(copies, "k string, seq bigint, v int")
+    got = running(
+        df, ["k"], ["seq"],
+        [Agg("s", "sum", F.col("v").cast("bigint")), Agg("mx", "max", F.col("v")),
+         Agg("arg", "min", F.struct("v", "seq")), Agg("n", "sum", F.lit(1).cast("bigint"))],
+        distinct=True, rows_per_bucket_override=rpb,
+    ).collect()
+    want = _brute(rows, False, False)
+    assert len(got) == len(rows)
+    for r in got:
+        arg = None if r["arg"] is None else (r["arg"]["v"], r["arg"]["seq"])
+        assert (r["s"], r["mx"], arg, r["n"] or 0) == want[r["seq"]], r
+
+
+@pytest.mark.parametrize("rpb", [4, 10_000])
+def test_global_running_distinct(spark, rpb):
+    rows = _rows(120, seed=5)
+    df = spark.createDataFrame(rows + rows[::2], "k string, seq bigint, v int")
+    got = running(df, [], ["seq"], [Agg("n", "sum", F.lit(1).cast("bigint"))], distinct=True,
+                  rows_per_bucket_override=rpb).collect()
+    assert sorted((r["seq"], r["n"]) for r in got) == [(r[1], i + 1) for i, r in enumerate(sorted(rows, key=lambda r: r[1]))]
