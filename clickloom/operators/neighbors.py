@@ -32,12 +32,15 @@ def with_neighbors(
     payload: Sequence[str],
     *,
     rank_col: str = "rank_no",
+    distinct: bool = False,
     rows_per_bucket_override: int | None = None,
 ) -> DataFrame:
     """Add a struct column ``prev1``/``next2``/... per offset holding ``payload`` of that row.
 
     A missing neighbour gives a null struct. The result also carries
-    ``rank_col``, the 1-based position of the row within its key.
+    ``rank_col``, the 1-based position of the row within its key. With
+    ``distinct=True`` rows equal in the keys and ``order`` are copies of one
+    row and only one is kept, inside the same window partition.
     """
     keys = list(keys)
     offsets = [o for o in offsets if o != 0]
@@ -45,6 +48,10 @@ def with_neighbors(
     if not hot_keys(df, keys, order[0], rpb):
         # No key is large: one window gives the rank and the neighbours.
         w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+        if distinct:
+            ident = F.struct(*[F.col(c) for c in order])
+            first = F.coalesce(F.lag(ident).over(w) != ident, F.lit(True))
+            df = df.withColumn("_first", first).where(F.col("_first")).drop("_first")
         pay = F.struct(*[F.col(c) for c in payload])
         return df.select(
             *df.columns,
@@ -54,7 +61,9 @@ def with_neighbors(
                 for off in offsets
             ],
         )
-    ranked = running_rank(df, keys, order, rank_col, rows_per_bucket_override=rows_per_bucket_override)
+    ranked = running_rank(
+        df, keys, order, rank_col, distinct=distinct, rows_per_bucket_override=rows_per_bucket_override
+    )
     cols = ranked.columns
     roles = [0, *offsets]
     # Row at rank r is neighbour `off` of the anchor at rank r - off.

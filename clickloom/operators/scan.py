@@ -254,6 +254,7 @@ def running_rank(
     order: Sequence[str],
     name: str = "rank_no",
     *,
+    distinct: bool = False,
     rows_per_bucket_override: int | None = None,
 ) -> DataFrame:
     """1-based position of each row within its key, in ``order`` (which must be unique)."""
@@ -262,5 +263,6 @@ def running_rank(
         keys,
         order,
         [Agg(name, "sum", F.lit(1).cast("bigint"))],
+        distinct=distinct,
         rows_per_bucket_override=rows_per_bucket_override,
     )

@@ -84,10 +84,8 @@ FROM a JOIN g ON a.order_id = g.order_id
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    app = one_per_seq(read_table(spark, data_dir, "app_payments")).select(
-        "order_id", F.lit("app").alias("side"), "seq", "ts_ms"
-    )
-    gw = one_per_seq(read_table(spark, data_dir, "gateway_payments")).select(
+    app = read_table(spark, data_dir, "app_payments").select("order_id", F.lit("app").alias("side"), "seq", "ts_ms")
+    gw = read_table(spark, data_dir, "gateway_payments").select(
         "order_id", F.lit("gateway").alias("side"), "seq", "ts_ms"
     )
     return app.unionByName(gw)
@@ -95,7 +93,8 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, data_dir: str, tolerance_ms: int = 5000) -> DataFrame:
     """App payments matched one-to-one with provider payments per order within ``tolerance_ms``."""
-    return joins.reconcile(_payments(spark, data_dir), tolerance_ms=tolerance_ms).select(
+    # Copies of a re-delivered payment are dropped inside the neighbour window.
+    return joins.reconcile(_payments(spark, data_dir), tolerance_ms=tolerance_ms, distinct=True).select(
         "order_id", "status", "app_seq", "gateway_seq"
     )
 
@@ -107,11 +106,12 @@ def write_reconciliation(result: DataFrame, path: str) -> None:
 
 def login_fail_alerts(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Every ``n`` successive sign-in failures of a user; other events between are ignored."""
-    logins = one_per_seq(read_table(spark, data_dir, "login_events"))
+    logins = read_table(spark, data_dir, "login_events")
     fails = logins.where(F.coalesce(normalized_type("event_type") == "fail", F.lit(False))).select(
         "user_id", "seq", "ts_ms"
     )
-    runs = patterns.successive(fails, ["user_id"], ["ts_ms", "seq"], n, ["seq", "ts_ms"])
+    # Copies of a re-delivered row are dropped inside the neighbour window.
+    runs = patterns.successive(fails, ["user_id"], ["ts_ms", "seq"], n, ["seq", "ts_ms"], distinct=True)
     return _alerts(runs, n)
 
 
@@ -136,9 +136,11 @@ FROM r WHERE s3 IS NOT NULL
 
 def consecutive_login_fails(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """``n`` sign-in failures of a user with no other sign-in event between them."""
-    logins = one_per_seq(read_table(spark, data_dir, "login_events")).select("user_id", "seq", "ts_ms", "event_type")
+    logins = read_table(spark, data_dir, "login_events").select("user_id", "seq", "ts_ms", "event_type")
     is_fail = F.coalesce(normalized_type("event_type") == "fail", F.lit(False))
-    runs = patterns.consecutive(logins, ["user_id"], ["ts_ms", "seq"], is_fail, n, ["seq", "ts_ms"])
+    runs = patterns.consecutive(
+        logins, ["user_id"], ["ts_ms", "seq"], is_fail, n, ["seq", "ts_ms"], distinct=True
+    )
     return _alerts(runs, n)
 
 
@@ -156,7 +158,7 @@ FROM r WHERE f AND f2 AND f3
 
 def order_pay_outcomes(spark: SparkSession, data_dir: str, within_ms: int = PAY_WITHIN_MS) -> DataFrame:
     """Every order creation with its first later payment: ``matched`` in time or ``timeout``."""
-    orders = one_per_seq(read_table(spark, data_dir, "order_events").where(F.col("order_id").isNotNull()))
+    orders = read_table(spark, data_dir, "order_events").where(F.col("order_id").isNotNull())
     t = normalized_type("event_type")
     return patterns.followed_by(
         orders.select("order_id", "user_id", "seq", "ts_ms", "event_type"),
@@ -164,6 +166,7 @@ def order_pay_outcomes(spark: SparkSession, data_dir: str, within_ms: int = PAY_
         F.coalesce(t == "create", F.lit(False)),
         F.coalesce(t == "pay", F.lit(False)),
         within_ms,
+        distinct=True,
     )
 
 

@@ -73,11 +73,12 @@ def test_reconcile_edge_cases(spark, rpb):
         ("o6", 1, 12, 500),                              # gateway only
         ("o7", 0, 13, 0), ("o7", 1, 14, 10), ("o7", 0, 15, 20), ("o7", 1, 16, 30), ("o7", 1, 17, 40),
     ]
+    delivered = rows + rows[::3]  # made-up re-deliveries: exact copies of some rows
     df = spark.createDataFrame(
-        [(k, "app" if s == 0 else "gateway", q, t) for k, s, q, t in rows],
+        [(k, "app" if s == 0 else "gateway", q, t) for k, s, q, t in delivered],
         "order_id string, side string, seq bigint, ts_ms bigint",
     )
-    got = [tuple(r) for r in reconcile(df, rows_per_bucket_override=rpb).collect()]
+    got = [tuple(r) for r in reconcile(df, distinct=True, rows_per_bucket_override=rpb).collect()]
     assert Counter(got) == Counter(walk(rows))
 
 

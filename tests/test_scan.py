@@ -143,3 +143,20 @@ def test_global_running_distinct(spark, rpb):
     got = running(df, [], ["seq"], [Agg("n", "sum", F.lit(1).cast("bigint"))], distinct=True,
                   rows_per_bucket_override=rpb).collect()
     assert sorted((r["seq"], r["n"]) for r in got) == [(r[1], i + 1) for i, r in enumerate(sorted(rows, key=lambda r: r[1]))]
+
+
+@pytest.mark.parametrize("rpb", [6, 10_000])
+def test_neighbors_distinct_ignores_copies(spark, rpb):
+    rows = _rows(150, seed=21)
+    df = spark.createDataFrame(rows + rows[::4], "k string, seq bigint, v int")
+    got = {r["seq"]: (r["rank_no"], None if r["next1"] is None else r["next1"]["seq"])
+           for r in with_neighbors(df, ["k"], ["seq"], [1], ["seq"], distinct=True,
+                                   rows_per_bucket_override=rpb).collect()}
+    by_key = {}
+    for r in sorted(rows, key=lambda r: r[1]):
+        by_key.setdefault(r[0], []).append(r[1])
+    want = {}
+    for seqs in by_key.values():
+        for i, s in enumerate(seqs):
+            want[s] = (i + 1, seqs[i + 1] if i + 1 < len(seqs) else None)
+    assert got == want
