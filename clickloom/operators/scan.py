@@ -44,6 +44,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from clickloom.session import checkpointed
 
 ROWS_PER_BUCKET_CONF = "clickloom.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -209,7 +210,7 @@ def running(
     x, split = with_buckets(x, keys, order[0], rpb)
     vnames = [f"_v{i}" for i in range(len(aggs))]
     if split:
-        x = x.checkpoint(eager=True)
+        x = checkpointed(x)
     data = x.withColumn("_k", F.lit(1))
     if split:
         bucket_order = F.col("_b").desc() if descending else F.col("_b").asc()

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.watermarks import bounded_disorder
+from clickloom.session import ensure_checkpoint_dir
 
 
 def followups(
@@ -194,6 +195,7 @@ def _rearm_by_doubling(clicks: DataFrame, period_ms: int, **kw) -> DataFrame:
     from clickloom.operators.scan import Agg, running
     from clickloom.operators.watermarks import first_reaching
 
+    ensure_checkpoint_dir(clicks.sparkSession)
     prior = running(clicks, ["user"], ["seq"], [Agg("_prior", "max", F.col("ts_ms"))], exclusive=True, **kw)
     highs = prior.where(F.col("_prior").isNull() | (F.col("ts_ms") > F.col("_prior"))).select(
         "user", F.col("ts_ms").alias("value"), F.col("seq").alias("at")

@@ -18,6 +18,7 @@ from clickloom.operators.scan import Agg, running
 from clickloom.operators.watermarks import bounded_disorder, first_reaching, lateness
 from clickloom.sources.lines import good_lines, parse_click_lines
 from clickloom.sources.tables import one_per_seq, read_clicks, read_clicks_with_copies, read_table
+from clickloom.session import checkpointed
 
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,9 +257,11 @@ def allowed_lateness_url_count(
     Too-late rows are never counted (see ``late_events``).
     """
     # Read by three branches below: stored once rather than re-parsed and re-scanned.
-    c = classify_feed(spark, data_dir, size_ms, delay_ms, allowed_ms).select(
-        "seq", "url", "ts_ms", "_ws", "status", "_prior"
-    ).checkpoint()
+    c = checkpointed(
+        classify_feed(spark, data_dir, size_ms, delay_ms, allowed_ms).select(
+            "seq", "url", "ts_ms", "_ws", "status", "_prior"
+        )
+    )
     on_time = c.where(F.col("status") == "on_time").groupBy("url", "_ws").agg(
         F.count(F.lit(1)).cast("bigint").alias("_on")
     )
@@ -306,9 +309,9 @@ def window_close_report(
     window's last millisecond, or null when only the end of input closed it.
     """
     # Read by two branches below: stored once rather than re-parsed and re-scanned.
-    c = classify_feed(spark, data_dir, size_ms, delay_ms, 0).select(
-        "seq", "user", "ts_ms", "_ws", "status", "_prior"
-    ).checkpoint()
+    c = checkpointed(
+        classify_feed(spark, data_dir, size_ms, delay_ms, 0).select("seq", "user", "ts_ms", "_ws", "status", "_prior")
+    )
     counts = c.where(F.col("status") == "on_time").groupBy("user", "_ws").agg(
         F.count(F.lit(1)).cast("bigint").alias("cnt")
     )

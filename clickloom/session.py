@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -62,15 +62,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     if not current:
         current = fallback or tempfile.mkdtemp(prefix="clickloom-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints"
-        )
-    return current
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster this is the shared folder the cluster names. Only when the
+    session has none (local runs) is a local folder chosen and set.
+    """
+    return ensure_checkpoint_dir(spark)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back (lineage cut)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
