@@ -40,7 +40,8 @@ def with_neighbors(
     A missing neighbour gives a null struct. The result also carries
     ``rank_col``, the 1-based position of the row within its key. With
     ``distinct=True`` rows equal in the keys and ``order`` are copies of one
-    row and only one is kept, inside the same window partition.
+    row and only one is kept, inside the same window partition (for inputs
+    whose copy groups are small; see ``scan.running``).
     """
     keys = list(keys)
     offsets = [o for o in offsets if o != 0]

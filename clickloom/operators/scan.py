@@ -196,7 +196,10 @@ def running(
     copies of one row (re-deliveries): one is kept and counted once. Copies
     share a key and a bucket, so they meet in the same window partition,
     sorted next to each other; a ``lag`` over the same window marks them,
-    which saves the separate de-duplication shuffle.
+    which saves a separate de-duplication shuffle. All copies of a row go to
+    one task, though, so use it only when copy groups are known to be small;
+    otherwise remove copies first with ``dropDuplicates``, whose partial
+    aggregation collapses them before the shuffle.
 
     When a key is split, the bucketed input is checkpointed to the shared
     checkpoint folder: the bucket totals and the final window both read it,

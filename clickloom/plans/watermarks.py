@@ -17,18 +17,18 @@ from clickloom.operators.aggregates import running_count
 from clickloom.operators.scan import Agg, running
 from clickloom.operators.watermarks import bounded_disorder, first_reaching, lateness
 from clickloom.sources.lines import good_lines, parse_click_lines
-from clickloom.sources.tables import one_per_seq, read_clicks, read_clicks_with_copies, read_table
+from clickloom.sources.tables import one_per_seq, read_clicks, read_table
 from clickloom.session import checkpointed
 
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views with an event time, copies included.
+    """Page views with an event time, one row per ``seq``.
 
-    Every job below walks these in ``seq`` order with ``distinct=True``,
-    which keeps one row per ``seq`` inside the scan itself.
+    Copies are removed with a partial aggregation before the shuffle, so
+    even a huge group of copies of one row collapses inside each map task.
     """
     pv = read_table(spark, data_dir, "page_views").where(F.col("ts_ms").isNotNull())
-    return pv.select("seq", "user", "url", "ts_ms", "arrival_ts")
+    return one_per_seq(pv.select("seq", "user", "url", "ts_ms", "arrival_ts"))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time of each click and the ordered-input watermark it sees (max earlier time - 1)."""
-    traced = bounded_disorder(_timed(spark, data_dir), "ts_ms", 0, distinct=True)
+    traced = bounded_disorder(_timed(spark, data_dir), "ts_ms", 0)
     return traced.select("seq", ms_to_ts("ts_ms").alias("event_time"), "wm_ms")
 
 
@@ -53,7 +53,7 @@ ASSIGN_EVENT_TIME_SQL = _TIMED_CTE + "SELECT seq, make_timestamp(ts_ms * 1000) A
 
 def bounded_disorder_flags(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
     """Clicks a watermark with ``delay_ms`` of allowed disorder would treat as late."""
-    traced = bounded_disorder(_timed(spark, data_dir), "ts_ms", delay_ms, distinct=True)
+    traced = bounded_disorder(_timed(spark, data_dir), "ts_ms", delay_ms)
     is_late = F.coalesce(F.col("ts_ms") <= F.col("wm_ms"), F.lit(False))
     return traced.select("seq", "ts_ms", "wm_ms", is_late.alias("is_late"))
 
@@ -66,7 +66,7 @@ BOUNDED_DISORDER_FLAGS_SQL = (
 
 def watermark_trace(spark: SparkSession, data_dir: str, delay_ms: int = 3500) -> DataFrame:
     """The watermark after each click: greatest event time so far - ``delay_ms`` - 1."""
-    out = running(_timed(spark, data_dir), [], ["seq"], [Agg("_m", "max", F.col("ts_ms"))], distinct=True)
+    out = running(_timed(spark, data_dir), [], ["seq"], [Agg("_m", "max", F.col("ts_ms"))])
     return out.select("seq", (F.col("_m") - F.lit(delay_ms + 1)).alias("wm_ms"))
 
 
@@ -81,9 +81,7 @@ def punctuated_watermark_trace(spark: SparkSession, data_dir: str, marker_url: s
     rows = _timed(spark, data_dir).withColumn(
         "is_marker", F.coalesce(F.col("url") == F.lit(marker_url), F.lit(False))
     )
-    out = running(
-        rows, [], ["seq"], [Agg("wm_ms", "max", F.when(F.col("is_marker"), F.col("ts_ms")))], distinct=True
-    )
+    out = running(rows, [], ["seq"], [Agg("wm_ms", "max", F.when(F.col("is_marker"), F.col("ts_ms")))])
     return out.select("seq", "is_marker", "wm_ms")
 
 
@@ -128,7 +126,6 @@ def union_watermark_trace(
             Agg("_log_max", "max", F.when(F.col("_src") == 1, F.col("ts_ms"))),
         ],
         exclusive=True,
-        distinct=True,
     )
     wm = F.least(
         F.col("_feed_max") - F.lit(feed_delay_ms + 1), F.col("_log_max") - F.lit(log_delay_ms + 1)
@@ -162,7 +159,7 @@ SELECT source, seq, CASE WHEN fm IS NOT NULL AND lm IS NOT NULL THEN least(fm -
 
 def lateness_audit_by_hour(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
     """Per event-time hour: rows, rows a ``delay_ms`` watermark finds late, and how far behind."""
-    traced = bounded_disorder(_timed(spark, data_dir), "ts_ms", delay_ms, distinct=True)
+    traced = bounded_disorder(_timed(spark, data_dir), "ts_ms", delay_ms)
     late = F.coalesce(F.col("ts_ms") <= F.col("wm_ms"), F.lit(False))
     out = traced.withColumn("_ws", window_start_ms("ts_ms", HOUR)).groupBy("_ws").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
@@ -345,8 +342,7 @@ FROM cnt"""
 
 def event_time_followups(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """Each click with the watermark it sees, plus one follow-up per user and time + ``delay_ms``."""
-    clicks = read_clicks_with_copies(spark, data_dir).select("seq", "user", "ts_ms")
-    return timers.event_time_followups(clicks, delay_ms, distinct=True).select(
+    return timers.event_time_followups(read_clicks(spark, data_dir), delay_ms).select(
         "kind", "seq", "user", "ts_ms", "wm_ms"
     )
 
