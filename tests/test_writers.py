@@ -80,3 +80,30 @@ def test_hourly_sketches_roll_up_to_days(spark, sf01):
     assert set(got) == set(exact)
     for day, uv in exact.items():
         assert abs(got[day] - uv) <= 0.05 * uv + 1
+
+
+def test_strict_parse_fails_on_a_bad_line(spark, odd):
+    import pytest as _pytest
+
+    lines = read_table(spark, odd, "click_lines")
+    from clickloom.sources.lines import parse_click_lines
+
+    assert parse_click_lines(lines.where(F.col("line") == "u1, ./home, 5"), strict=True).count() == 0
+    with _pytest.raises(Exception, match="bad click line"):
+        parse_click_lines(lines, strict=True).collect()
+
+
+def test_text_lines_read_as_a_stream(spark, tmp_path):
+    from clickloom.sources.lines import read_lines
+    from clickloom.streaming.common import append_batches, read_batches
+
+    src = tmp_path / "in"
+    src.mkdir()
+    # Made-up raw click lines in two files.
+    (src / "a.txt").write_text("u1, ./home, 1000\nu2, ./cart, 2000\n", encoding="utf-8")
+    (src / "b.txt").write_text("bad line\n", encoding="utf-8")
+    stream = read_lines(spark, str(src), stream=True)
+    q = append_batches(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = sorted(r["value"] for r in read_batches(spark, str(tmp_path / "out")).collect())
+    assert got == ["bad line", "u1, ./home, 1000", "u2, ./cart, 2000"]
