@@ -107,12 +107,15 @@ def write_reconciliation(result: DataFrame, path: str) -> None:
 
 def login_fail_alerts(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Every ``n`` successive sign-in failures of a user; other events between are ignored."""
+    return _alerts(_fail_runs(spark, data_dir, n), n)
+
+
+def _fail_runs(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
     logins = one_per_seq(read_table(spark, data_dir, "login_events"))
     fails = logins.where(F.coalesce(normalized_type("event_type") == "fail", F.lit(False))).select(
         "user_id", "seq", "ts_ms"
     )
-    runs = patterns.successive(fails, ["user_id"], ["ts_ms", "seq"], n, ["seq", "ts_ms"])
-    return _alerts(runs, n)
+    return patterns.successive(fails, ["user_id"], ["ts_ms", "seq"], n, ["seq", "ts_ms"])
 
 
 def _alerts(runs: DataFrame, n: int) -> DataFrame:
@@ -154,6 +157,34 @@ FROM r WHERE f AND f2 AND f3
 """
 
 
+LOGIN_WITHIN_MS = 10 * SECOND
+
+
+def login_fail_alerts_within(
+    spark: SparkSession, data_dir: str, n: int = 3, within_ms: int = LOGIN_WITHIN_MS
+) -> DataFrame:
+    """Every ``n`` successive sign-in failures of a user spanning less than ``within_ms``.
+
+    The failure run is matched as in ``login_fail_alerts`` (other events
+    between are ignored); a run whose last failure comes ``within_ms`` or more
+    after its first has timed out and raises no alert. The bound is a filter on
+    the run's own two end times, so it adds no shuffle to the neighbour pass.
+    """
+    runs = _fail_runs(spark, data_dir, n)
+    return _alerts(runs.where(F.col(f"next{n - 1}.ts_ms") - F.col("ts_ms") < within_ms), n)
+
+
+LOGIN_FAIL_ALERTS_WITHIN_SQL = """
+WITH f AS (SELECT DISTINCT seq, user_id, ts_ms FROM login_events WHERE lower(trim(event_type)) = 'fail'),
+r AS (SELECT user_id, seq, ts_ms,
+        lead(seq, 1) OVER w AS s2, lead(seq, 2) OVER w AS s3,
+        lead(ts_ms, 1) OVER w AS t2, lead(ts_ms, 2) OVER w AS t3
+      FROM f WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq))
+SELECT user_id, seq AS seq1, s2 AS seq2, s3 AS seq3, ts_ms AS ts1_ms, t2 AS ts2_ms, t3 AS ts3_ms
+FROM r WHERE s3 IS NOT NULL AND t3 - ts_ms < 10000
+"""
+
+
 def order_pay_outcomes(spark: SparkSession, data_dir: str, within_ms: int = PAY_WITHIN_MS) -> DataFrame:
     """Every order creation with its first later payment: ``matched`` in time or ``timeout``."""
     orders = one_per_seq(read_table(spark, data_dir, "order_events").where(F.col("order_id").isNotNull()))

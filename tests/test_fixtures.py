@@ -84,6 +84,20 @@ def test_login_patterns(spark, tmp_path):
     assert strict == {("user_1", 1)}
 
 
+def test_login_fail_alerts_within(spark, tmp_path):
+    # made-up edge cases: a run spanning just under the limit, one spanning exactly the limit,
+    # a run that only fits once an older failure drops out, and a copied row
+    rows = [(1, "user_1", "a", "fail", 0), (2, "user_1", "a", "fail", 4000), (3, "user_1", "a", "fail", 9999),
+            (4, "user_2", "b", "fail", 0), (5, "user_2", "b", "fail", 5000), (6, "user_2", "b", "fail", 10000),
+            (7, "user_2", "b", "success", 11000), (8, "user_2", "b", "fail", 12000),
+            (8, "user_2", "b", "fail", 12000), (9, "user_3", "c", "fail", 0), (10, "user_3", "c", "fail", 30000)]
+    _write(tmp_path, "login_events", LOGINS, rows)
+    got = {(r["user_id"], r["seq1"], r["seq3"]) for r in orders.login_fail_alerts_within(spark, str(tmp_path)).collect()}
+    assert got == {("user_1", 1, 3), ("user_2", 5, 8)}
+    shorter = orders.login_fail_alerts_within(spark, str(tmp_path), within_ms=5000).collect()
+    assert shorter == []
+
+
 def test_order_pay_patterns(spark, tmp_path):
     rows = [(1, "user_1", "order_1", "create", 1000), (2, "user_2", "order_2", "create", 2000),
             (3, "user_1", "order_1", "modify", 10000), (4, "user_1", "order_1", "pay", 60000),

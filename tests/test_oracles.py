@@ -70,6 +70,7 @@ CASES = {
     "history_join": (orders.history_join, orders.HISTORY_JOIN_SQL),
     "login_fail_alerts": (orders.login_fail_alerts, orders.LOGIN_FAIL_ALERTS_SQL),
     "consecutive_login_fails": (orders.consecutive_login_fails, orders.CONSECUTIVE_LOGIN_FAILS_SQL),
+    "login_fail_alerts_within": (orders.login_fail_alerts_within, orders.LOGIN_FAIL_ALERTS_WITHIN_SQL),
     "order_pay_matches": (orders.order_pay_matches, orders.ORDER_PAY_MATCHES_SQL),
     "order_pay_timeouts": (orders.order_pay_timeouts, orders.ORDER_PAY_TIMEOUTS_SQL),
     "write_user_lines": (sinks.write_user_lines, sinks.WRITE_USER_LINES_SQL),

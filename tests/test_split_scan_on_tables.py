@@ -20,7 +20,8 @@ SCAN_QUERIES = [
     "running_leader", "user_count_changelog", "assign_event_time", "bounded_disorder_flags",
     "watermark_trace", "punctuated_watermark_trace", "union_watermark_trace", "lateness_audit_by_hour",
     "late_row_status", "late_events", "allowed_lateness_url_count", "window_close_report",
-    "event_time_followups", "periodic_pv_rearmed", "login_fail_alerts", "consecutive_login_fails", "order_pay_matches",
+    "event_time_followups", "periodic_pv_rearmed", "login_fail_alerts", "consecutive_login_fails", "login_fail_alerts_within",
+    "order_pay_matches",
     "order_pay_timeouts",
 ]
 
