@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.time import DAY, HOUR, window_start_ms
+
 DEFAULT_LG_K = 14
 
 
@@ -52,3 +54,31 @@ def heavy_hitters(df: DataFrame, group: Column, item: str, share: float) -> Data
     return per_item.join(totals, "_group").where(
         F.col("cnt_est") >= F.lit(share) * F.col("_pv")
     ).select("_group", item, "cnt_est")
+
+
+def roll_up_hours(hourly: DataFrame, hour_ms: str = "_h", name: str = "uv_est") -> DataFrame:
+    """Estimates per hour, per UTC day and over the whole span from one sketch per hour.
+
+    ``hourly`` holds ``hour_ms`` (epoch ms of the hour start) and ``sketch``.
+    Hours nest in days, so one ``rollup(day, hour)`` produces all three
+    levels in a single aggregation whose input is one row per hour, however
+    many clicks lie behind it. Returns ``level`` (``hour``, ``day``, ``all``),
+    ``_start_ms``, ``_end_ms`` (half-open) and the estimate.
+    """
+    g = hourly.withColumn("_d", window_start_ms(hour_ms, DAY))
+    r = g.rollup("_d", hour_ms).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias(name),
+        F.min(hour_ms).alias("_lo"),
+        F.max(hour_ms).alias("_hi"),
+        F.grouping_id().alias("_gid"),
+    )
+    gid = F.col("_gid")
+    return r.select(
+        F.when(gid == 0, "hour").when(gid == 1, "day").otherwise("all").alias("level"),
+        F.when(gid == 0, F.col(hour_ms)).when(gid == 1, F.col("_d")).otherwise(F.col("_lo")).alias("_start_ms"),
+        F.when(gid == 0, F.col(hour_ms) + HOUR)
+        .when(gid == 1, F.col("_d") + DAY)
+        .otherwise(F.col("_hi") + HOUR)
+        .alias("_end_ms"),
+        name,
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.time import HOUR, SECOND, ms_to_ts, ts_to_us, window_start_ms, window_start_us
+from clickloom.functions.time import HOUR, SECOND, ms_to_ts, ts_to_ms, ts_to_us, window_start_ms, window_start_us
 from clickloom.operators import sketches
 from clickloom.operators.windows import (
     early_firing_count as early_firing,
@@ -240,6 +240,43 @@ def hourly_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_uv_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mergeable HLL sketch of the distinct visitors of each hour: ``window_start, sketch``.
+
+    Store these (``write_hourly_uv_sketches``) to answer distinct-visitor
+    questions over any span of whole hours later without rereading clicks.
+    """
+    clicks = read_clicks_with_copies(spark, data_dir)
+    return sketches.sketch_distinct(clicks, [window_start_ms("ts_ms", HOUR).alias("_ws")], "user").select(
+        ms_to_ts("_ws").alias("window_start"), "sketch"
+    )
+
+
+def write_hourly_uv_sketches(hourly: DataFrame, path: str) -> None:
+    """Store hourly sketches as parquet; ``uv_rollup`` reads them back as they are."""
+    hourly.write.mode("overwrite").parquet(path)
+
+
+def uv_rollup(hourly: DataFrame) -> DataFrame:
+    """Distinct visitors per hour, per UTC day and over the whole span, from hourly sketches alone.
+
+    Returns ``level`` (``hour``, ``day``, ``all``), ``period_start``,
+    ``period_end`` (half-open; the whole span runs from the first to the end
+    of the last hour with clicks) and ``uv_est``. A day's estimate is the
+    union of its hours' sketches, not a sum, so a visitor seen in several
+    hours counts once.
+    """
+    g = hourly.select(ts_to_ms("window_start").alias("_h"), "sketch")
+    return sketches.roll_up_hours(g, "_h").select(
+        "level", ms_to_ts("_start_ms").alias("period_start"), ms_to_ts("_end_ms").alias("period_end"), "uv_est"
+    )
+
+
+def hourly_uv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly visitor sketches of the click log rolled up into hours, days and the whole span."""
+    return uv_rollup(hourly_uv_sketches(spark, data_dir))
+
+
 def daily_url_uv_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per url per UTC day from mergeable HLL sketches."""
     from clickloom.functions.time import utc_date

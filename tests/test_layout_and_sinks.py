@@ -122,3 +122,32 @@ def test_write_custom_sink_writes_every_row(spark, odd, tmp_path):
     out = sinks.write_custom_sink(spark, odd, str(tmp_path / "custom"))
     n = duckdb.connect().execute(f"SELECT count(*) FROM '{odd}/page_views.parquet'").fetchall()[0][0]
     assert out.count() == n
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_hourly_uv_rollup_within_bound(spark, data_root, dataset):
+    data_dir = os.path.join(data_root, dataset)
+    hour = "(ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000)"
+    day = "(ts_ms - ((ts_ms % 86400000) + 86400000) % 86400000)"
+    exact = {("hour", k[0] * 1000, (k[0] + 3600000) * 1000): uv for k, uv in _exact(data_dir, hour).items()}
+    exact.update({("day", k[0] * 1000, (k[0] + 86400000) * 1000): uv for k, uv in _exact(data_dir, day).items()})
+    span = duckdb.connect().execute(f"""
+        WITH c AS (SELECT DISTINCT seq, "user", url, ts_ms FROM '{data_dir}/page_views.parquet'
+                   WHERE "user" IS NOT NULL AND url IS NOT NULL AND ts_ms IS NOT NULL)
+        SELECT min({hour}) * 1000, (max({hour}) + 3600000) * 1000, count(DISTINCT "user") FROM c""").fetchone()
+    exact[("all", span[0], span[1])] = span[2]
+    got = {(r[0], r[1], r[2]): r[3] for r in windows.hourly_uv_rollup(spark, data_dir).select(
+        "level", F.unix_micros("period_start"), F.unix_micros("period_end"), "uv_est").collect()}
+    assert set(got) == set(exact)
+    for k, uv in exact.items():
+        assert abs(got[k] - uv) <= 0.05 * uv + 1
+
+
+def test_hourly_uv_rollup_from_stored_sketches(spark, odd, tmp_path):
+    path = str(tmp_path / "hourly_sketches")
+    windows.write_hourly_uv_sketches(windows.hourly_uv_sketches(spark, odd), path)
+    stored = windows.uv_rollup(spark.read.parquet(path))
+    direct = windows.hourly_uv_rollup(spark, odd)
+    assert sorted(stored.collect()) == sorted(direct.collect())
+    hours = {r["period_start"]: r["uv_est"] for r in direct.where(F.col("level") == "hour").collect()}
+    assert hours == {r["window_start"]: r["uv_est"] for r in windows.hourly_uv_approx(spark, odd).collect()}
