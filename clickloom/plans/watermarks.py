@@ -296,6 +296,41 @@ FROM l LEFT JOIN o ON l.url = o.url AND l.ws = o.ws"""
 )
 
 
+def late_url_count_changelog(
+    spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND, delay_ms: int = 2000, allowed_ms: int = 60_000
+) -> DataFrame:
+    """The allowed-lateness url counts as a changelog of each window's result.
+
+    A window's first firing inserts its count (``+I``); every late row that
+    re-fires it retracts the count it replaces (``-U``) and adds the new one
+    (``+U``), so a table that applies the changes in ``fire_seq`` order holds
+    each window's latest count. A late firing adds exactly one row to the
+    count, so the replaced count is the new one minus one: the changes are a
+    row-wise expansion of the firings, with no window over a hot url's rows.
+    """
+    fires = allowed_lateness_url_count(spark, data_dir, size_ms, delay_ms, allowed_ms)
+    first = (F.col("kind") == "on_time") | (F.col("cnt") == 1)
+    ops = F.when(first, F.array(F.struct(F.lit("+I").alias("op"), F.col("cnt").alias("c")))).otherwise(
+        F.array(
+            F.struct(F.lit("-U").alias("op"), (F.col("cnt") - 1).alias("c")),
+            F.struct(F.lit("+U").alias("op"), F.col("cnt").alias("c")),
+        )
+    )
+    return fires.select("url", "window_start", "window_end", "fire_seq", F.explode(ops).alias("_o")).select(
+        "url", "window_start", "window_end", "fire_seq", F.col("_o.op").alias("op"), F.col("_o.c").alias("cnt")
+    )
+
+
+LATE_URL_COUNT_CHANGELOG_SQL = (
+    "WITH f AS ("
+    + ALLOWED_LATENESS_URL_COUNT_SQL
+    + """)
+SELECT url, window_start, window_end, fire_seq, '+I' AS op, cnt FROM f WHERE kind = 'on_time' OR cnt = 1
+UNION ALL SELECT url, window_start, window_end, fire_seq, '-U', cnt - 1 FROM f WHERE kind = 'late' AND cnt > 1
+UNION ALL SELECT url, window_start, window_end, fire_seq, '+U', cnt FROM f WHERE kind = 'late' AND cnt > 1"""
+)
+
+
 def window_close_report(
     spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND, delay_ms: int = 5000
 ) -> DataFrame:

@@ -68,6 +68,29 @@ def test_allowed_lateness_refires(spark, late_clicks):
     assert sorted(got, key=lambda r: (r[0], r[1], r[2], r[3] or 0)) == want
 
 
+def test_late_url_count_changelog(spark, late_clicks):
+    out = watermarks.late_url_count_changelog(spark, late_clicks).collect()
+    got = sorted(
+        ((r["url"], int(r["window_start"].timestamp() * 1000), r["fire_seq"] or 0, r["op"], r["cnt"]) for r in out)
+    )
+    want = sorted([
+        ("./home", 0, 5, "+I", 3), ("./home", 0, 7, "-U", 3), ("./home", 0, 7, "+U", 4),
+        ("./home", 0, 8, "-U", 4), ("./home", 0, 8, "+U", 5), ("./home", 0, 10, "-U", 5), ("./home", 0, 10, "+U", 6),
+        ("./home", 10000, 9, "+I", 1), ("./cart", 10000, 9, "+I", 1), ("./prod?id=100", 10000, 9, "+I", 1),
+        ("./prod?id=200", 70000, 0, "+I", 1), ("./prod?id=300", 70000, 0, "+I", 1),
+    ])
+    assert got == want
+    # Applying the changes in order leaves each window's last count.
+    table = {}
+    for url, ws, _, op, cnt in sorted(got, key=lambda r: (r[2], r[3] != "-U")):
+        if op == "-U":
+            assert table.pop((url, ws)) == cnt
+        else:
+            assert (url, ws) not in table
+            table[(url, ws)] = cnt
+    assert table[("./home", 0)] == 6 and len(table) == 6
+
+
 def test_late_events(spark, late_clicks):
     rows = watermarks.late_events(spark, late_clicks).collect()
     assert [(r["seq"], r["wm_ms"], r["ts_ms"]) for r in rows] == [(12, 69999, 8000)]

@@ -60,6 +60,7 @@ CASES = {
     "late_row_status": (watermarks.late_row_status, watermarks.LATE_ROW_STATUS_SQL),
     "late_events": (watermarks.late_events, watermarks.LATE_EVENTS_SQL),
     "allowed_lateness_url_count": (watermarks.allowed_lateness_url_count, watermarks.ALLOWED_LATENESS_URL_COUNT_SQL),
+    "late_url_count_changelog": (watermarks.late_url_count_changelog, watermarks.LATE_URL_COUNT_CHANGELOG_SQL),
     "window_close_report": (watermarks.window_close_report, watermarks.WINDOW_CLOSE_REPORT_SQL),
     "event_time_followups": (watermarks.event_time_followups, watermarks.EVENT_TIME_FOLLOWUPS_SQL),
     "processing_time_followups": (watermarks.processing_time_followups, watermarks.PROCESSING_TIME_FOLLOWUPS_SQL),

@@ -19,7 +19,7 @@ SCAN_QUERIES = [
     "running_word_count", "running_sum", "keyed_reduce_count", "running_min_max", "running_max_by",
     "running_leader", "user_count_changelog", "assign_event_time", "bounded_disorder_flags",
     "watermark_trace", "punctuated_watermark_trace", "union_watermark_trace", "lateness_audit_by_hour",
-    "late_row_status", "late_events", "allowed_lateness_url_count", "window_close_report",
+    "late_row_status", "late_events", "allowed_lateness_url_count", "late_url_count_changelog", "window_close_report",
     "event_time_followups", "periodic_pv_rearmed", "login_fail_alerts", "consecutive_login_fails", "login_fail_alerts_within",
     "order_pay_matches",
     "order_pay_timeouts",
