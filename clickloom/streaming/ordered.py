@@ -99,13 +99,21 @@ class OrderedRelease(StatefulProcessor):
 
 
 class FailureRuns(OrderedRelease):
-    """Every ``n`` successive failures of a user (rows are failures only)."""
+    """Every ``n`` successive failures of a user (rows are failures only).
+
+    With ``within_ms``, a run whose last failure comes ``within_ms`` or more
+    after its first raises no alert.
+    """
 
     N = 3
     ROW_SCHEMA = "ts_ms bigint, seq bigint"
     OUTPUT_COLUMNS = ["user_id", "seq1", "seq2", "seq3", "ts1_ms", "ts2_ms", "ts3_ms"]
     INT_COLUMNS = OUTPUT_COLUMNS[1:]
 
+    def __init__(self, within_ms: int | None = None) -> None:
+        super().__init__()
+        self.within_ms = within_ms
+
     def setup(self, handle: StatefulProcessorHandle) -> None:
         self.tail = handle.getListState("tail", "ts_ms bigint, seq bigint")
 
@@ -114,7 +122,7 @@ class FailureRuns(OrderedRelease):
         out = []
         for r in rows:
             tail = (tail + [r])[-self.N :]
-            if len(tail) == self.N:
+            if len(tail) == self.N and (self.within_ms is None or tail[-1][0] - tail[0][0] < self.within_ms):
                 out.append((key, *[t[1] for t in tail], *[t[0] for t in tail]))
         if rows:
             self.tail.put(tail[-(self.N - 1) :])
@@ -229,15 +237,19 @@ def login_fail_alerts_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     allowance: str = EVENT_TIME_ALLOWANCE,
+    within_ms: int | None = None,
 ) -> StreamingQuery:
-    """Alerts on every three successive sign-in failures of a user, as events arrive."""
+    """Alerts on every three successive sign-in failures of a user, as events arrive.
+
+    ``within_ms`` bounds the time from a run's first to its last failure.
+    """
     logins = read_table_stream(spark, source, "login_events", max_files_per_trigger)
     fails = logins.where(F.coalesce(normalized_type("event_type") == "fail", F.lit(False)))
     fails = dedup_stream(with_event_time(fails), "event_time", allowance)
     return _run(
         fails.select("user_id", "ts_ms", "seq", "event_time"),
         "user_id",
-        FailureRuns(),
+        FailureRuns(within_ms),
         "user_id string, seq1 bigint, seq2 bigint, seq3 bigint, ts1_ms bigint, ts2_ms bigint, ts3_ms bigint",
         out_path,
         checkpoint,
