@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.operators import sketches
 from clickloom.plans import layout, sinks, windows
 
 
@@ -151,3 +152,16 @@ def test_hourly_uv_rollup_from_stored_sketches(spark, odd, tmp_path):
     assert sorted(stored.collect()) == sorted(direct.collect())
     hours = {r["period_start"]: r["uv_est"] for r in direct.where(F.col("level") == "hour").collect()}
     assert hours == {r["window_start"]: r["uv_est"] for r in windows.hourly_uv_approx(spark, odd).collect()}
+
+
+def test_roll_up_hours_counts_a_visitor_once_per_period(spark):
+    h = 3_600_000
+    day2 = 24 * h
+    rows = [(0, "a"), (10, "b"), (h, "b"), (h + 5, "c"), (h + 6, None), (day2, "d"), (day2 + 1, "a")]
+    clicks = spark.createDataFrame(rows, "ts_ms bigint, user string")
+    hourly = sketches.sketch_distinct(clicks, [(F.col("ts_ms") - F.col("ts_ms") % h).alias("_h")], "user")
+    got = {(r["level"], r["_start_ms"], r["_end_ms"]): r["uv_est"] for r in sketches.roll_up_hours(hourly).collect()}
+    assert got == {
+        ("hour", 0, h): 2, ("hour", h, 2 * h): 2, ("hour", day2, day2 + h): 2,
+        ("day", 0, day2): 3, ("day", day2, 2 * day2): 2, ("all", 0, day2 + h): 4,
+    }
