@@ -59,18 +59,21 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return known.astype(np.uint64)[np.asarray(coded.indices)]
 
 
-def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hash of the ``n`` words that start at each position (``len(hashes) - n + 1`` values).
+def hash_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each start to before each end: a polynomial over the word hashes.
 
-    A rolling polynomial over the word hashes: one prefix sum, whatever ``n``.
+    Prefix sums give every span in one step, whatever its length.
     """
-    if len(hashes) < n:
-        return np.zeros(0, np.uint64)
-    up = np.full(len(hashes), _BASE)
-    down = np.full(len(hashes), _BASE_INVERSE)
+    up, down = np.full(len(hashes) + 1, _BASE), np.full(len(hashes) + 1, _BASE_INVERSE)
     up[0] = down[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(up), dtype=np.uint64)])
-    return mix((sums[n:] - sums[:-n]) * np.cumprod(down)[: len(hashes) - n + 1])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(up)[:-1], dtype=np.uint64)])
+    return mix((sums[ends] - sums[starts]) * np.cumprod(down)[starts])
+
+
+def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words that start at each position (``len(hashes) - n + 1`` values)."""
+    starts = np.arange(max(0, len(hashes) - n + 1))
+    return hash_spans(hashes, starts, starts + n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
