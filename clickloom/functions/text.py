@@ -20,7 +20,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_control(c: Column | str) -> Column:
     """Trim every character up to U+0020 (tabs, spaces, control) at both ends."""
-    pattern = rf"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$"
+    pattern = rf"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\z"
     return F.regexp_replace(_col(c), pattern, "")
 
 
@@ -35,8 +35,8 @@ def split_words(c: Column | str) -> Column:
     return (
         F.when(line.isNull(), F.lit(None))
         .when(line == "", F.array(F.lit("")))
-        .when(line.rlike("^ +$"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(line, " +$", ""), " ", -1))
+        .when(line.rlike(r"^ +\z"), F.array().cast("array<string>"))
+        .otherwise(F.split(F.regexp_replace(line, r" +\z", ""), " ", -1))
     )
 
 

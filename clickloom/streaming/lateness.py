@@ -142,13 +142,14 @@ def late_url_count_stream(
             )
             new_wm = None if new_max is None else new_max - delay_ms - 1
             next_state = (
-                merged.join(late_totals, ["url", "_ws"], "left")
+                # A window may have late rows only, so both sides count.
+                merged.join(late_totals, ["url", "_ws"], "full")
                 .select(
                     "url",
                     "_ws",
-                    "on_cnt",
-                    (F.col("late_cnt") + F.coalesce(F.col("_late_now"), F.lit(0))).cast("bigint").alias("late_cnt"),
-                    (F.col("fired") | closes).alias("fired"),
+                    F.coalesce(F.col("on_cnt"), F.lit(0)).cast("bigint").alias("on_cnt"),
+                    (F.coalesce(F.col("late_cnt"), F.lit(0)) + F.coalesce(F.col("_late_now"), F.lit(0))).cast("bigint").alias("late_cnt"),
+                    (F.coalesce(F.col("fired"), F.lit(False)) | closes).alias("fired"),
                 )
                 .where(
                     F.lit(new_wm is None)

@@ -220,6 +220,11 @@ class Reconciler(OrderedRelease):
 def _run(
     keyed: DataFrame, key: str, processor: OrderedRelease, out_schema: str, out_path: str, checkpoint: str, trigger
 ) -> StreamingQuery:
+    # This kind of state needs a store with column families, which Spark's default store lacks.
+    keyed.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     result = keyed.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=out_schema,
