@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.storage import broadcast_if_small, stored
-from clickloom.llm.tokens import crc32, encoder, slices
+from clickloom.llm.tokens import Encoder, crc32, slices
 from clickloom.sources.tables import read_table
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -34,7 +34,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, longest
     which may be shorter. A null text counts as empty and gives one piece.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = encoder(tokenizer_path)
+        code = Encoder(tokenizer_path)
         for batch in batches:
             for part in slices(batch):
                 ids, bounds = code.encode(part.column("text"))

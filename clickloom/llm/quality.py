@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.llm.storage import broadcast_if_small, stored
 from clickloom.llm.words import let, ngram_hashes, words_column
 from clickloom.sources.tables import read_table
 
@@ -82,9 +83,9 @@ def line_hashes(text: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataFrame:
-    """``(document, lines)``: for documents with lines above the host's limit, the hashes of those lines.
+    """``(_document, _lines)``: for documents with lines above the host's limit, the hashes of those lines.
 
-    ``document`` is a hash of id, host and text, so repeated rows share an entry.
+    ``_document`` is a hash of id, host and text, so repeated rows share an entry.
     """
     lines = (
         docs.select(document_key().alias("document"), "source", line_hashes(F.col("text")).alias("h"))
@@ -98,8 +99,11 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HO
         .where(F.col("documents") > max_documents)
         .select(F.col("source").alias("host"), F.col("line").alias("common"))
     )
-    found = lines.join(common, (F.col("line") == F.col("common")) & F.col("source").eqNullSafe(F.col("host")))
-    return found.groupBy("document").agg(F.collect_set("line").alias("lines"))
+    found = stored(lines.join(
+        common, (F.col("line") == F.col("common")) & F.col("source").eqNullSafe(F.col("host"))
+    ).select("document", "line").distinct(), "boilerplate")
+    return broadcast_if_small(
+        found.groupBy(F.col("document").alias("_document")).agg(F.collect_set("line").alias("_lines")), found)
 
 
 def document_key() -> Column:
@@ -115,7 +119,6 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataF
     of its own.
     """
     common = boilerplate_lines(docs.select("doc_id", "text", "source"), max_documents)
-    common = common.select(F.col("document").alias("_document"), F.col("lines").alias("_lines"))
     joined = docs.join(common, document_key() == F.col("_document"), "left")
     cleaned = let(line_hashes(F.col("text")), lambda h: F.array_join(F.filter(
         F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", F.get(h, i))), "\n"))

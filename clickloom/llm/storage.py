@@ -29,6 +29,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df``, marked for broadcast if it has at most ``SMALL_ROWS`` rows; else Spark shuffles it."""
-    return F.broadcast(df) if df.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df
+def broadcast_if_small(df: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+    """``df``, marked for broadcast if it has at most ``SMALL_ROWS`` rows; else Spark shuffles it.
+
+    For rows that hold lists, ``size_of`` is the table of the lists' entries.
+    """
+    counted = df if size_of is None else size_of
+    return F.broadcast(df) if counted.limit(SMALL_ROWS + 1).count() <= SMALL_ROWS else df

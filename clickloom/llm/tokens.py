@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.storage import broadcast_if_small, shared_folder, stored
 from clickloom.sources.tables import read_table
 
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 2_000_000
 _KNOWN_PIECES = 300_000
 _SPACE = r"[\s\v\x{85}\p{Z}]"
 
@@ -78,12 +77,6 @@ class Encoder:
         return (np.concatenate(ids) if ids else np.zeros(0, np.uint32)), before[bounds]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """One encoder per file in each worker process."""
-    return Encoder(path)
-
-
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batch in parts whose texts hold about ``_SLICE_BYTES`` (a longer text is a part of its own)."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64))
@@ -103,7 +96,7 @@ def crc32(ids: np.ndarray) -> int:
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids``: the tokens of each ``text`` and ``end_id``. A null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = encoder(tokenizer_path)
+        code = Encoder(tokenizer_path)
         for batch in batches:
             for part in slices(batch):
                 ids, bounds = code.encode(part.column("text"))
