@@ -7,6 +7,7 @@ a reader fetches only the pages and columns it asks for.
 
 from __future__ import annotations
 
+import itertools
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,19 +22,23 @@ from clickloom.llm.storage import broadcast_if_small, shared_folder, stored
 from clickloom.sources.tables import read_table
 
 _SLICE_BYTES = 2_000_000
-_KNOWN_PIECES = 300_000
+_KNOWN_PIECES = 500_000
 _SPACE = r"[\s\v\x{85}\p{Z}]"
+_WORD_END = r"(\p{L})([\n!-/:-@\[-`{-~])"
+#: Stands before a piece that has no space before it in the text.
+_JOINED = "\x01"
 
 
 class Encoder:
-    """Encodes batches of texts with a ``tokenizers`` file, each distinct piece between spaces only once.
+    """Encodes batches of texts with a ``tokenizers`` file, each distinct piece of them only once.
 
-    Byte-level and word BPE tokenizers cut text before a space anyway, unless
-    three white-space characters stand in a row or two end the text; such texts
-    are encoded whole. The ids equal those of ``Tokenizer.encode``.
+    Byte-level and word BPE tokenizers cut text before a space, after a line
+    break, and between a letter and punctuation anyway, unless three white-space
+    characters stand in a row or two end the text; such texts are encoded whole. The ids equal those of ``Tokenizer.encode``.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor share its cores already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,15 +47,24 @@ class Encoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.lengths = [], []
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)  # row r holds the ids from ends[r] to ends[r + 1]
+
+    def _learn(self, texts: list[str]) -> int:
+        """Encode texts into new rows; gives the first."""
+        first, ids, sizes = len(self.ends) - 1, [self.ids], []
+        for at in range(0, len(texts), 5000):
+            codes = [c.ids for c in self.tokenizer.encode_batch_fast(texts[at : at + 5000], add_special_tokens=False)]
+            sizes += map(len, codes)
+            ids.append(np.fromiter(itertools.chain.from_iterable(codes), np.uint32))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.array(sizes, np.int64))])
+        return first
 
     def _rows(self, pieces: list[str]) -> np.ndarray:
-        """Row of each piece in ``ids`` and ``lengths``, new pieces being encoded first."""
+        """Row of each piece, new pieces being encoded first."""
         new = [p for p in pieces if p not in self.known]
-        for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = len(self.lengths)
-            self.ids.append(np.array(code.ids, np.uint32))
-            self.lengths.append(len(code.ids))
+        self.known.update(zip(new, itertools.count(self._learn(new))))
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,23 +72,21 @@ class Encoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if len(self.known) > _KNOWN_PIECES:
             self._forget()
-        whole = pc.match_substring_regex(texts, f"{_SPACE}{{3}}|{_SPACE}{{2}}$")
-        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        pieces, bounds = cut.flatten(), np.asarray(cut.offsets, dtype=np.int64)
-        coded = pieces.dictionary_encode()
-        codes = np.asarray(coded.indices).astype(np.int64)
-        first, words = bounds[:-1], coded.dictionary.to_pylist()
-        rows = self._rows([f" {w}" for w in words])[codes]
-        opening, back = np.unique(codes[first], return_inverse=True)  # a text's first piece has no space before it
-        rows[first] = self._rows([words[c] for c in opening])[back]
-        for i in np.flatnonzero(np.asarray(whole)):
-            text = texts[int(i)].as_py()
-            rows[first[i]] = len(self.lengths)
-            self.ids.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
-            self.lengths.append(len(self.ids[-1]))
-        before = np.concatenate([[0], np.cumsum(np.array(self.lengths, np.int64)[rows])])
-        ids = [self.ids[r] for r in rows]
-        return (np.concatenate(ids) if ids else np.zeros(0, np.uint32)), before[bounds]
+        whole = pc.match_substring_regex(texts, f"{_SPACE}{{3}}|{_SPACE}{{2}}$|{_JOINED}")
+        marked = pc.replace_substring_regex(pc.if_else(whole, "", texts), _WORD_END, rf"\1 {_JOINED}\2")
+        marked = pc.binary_join_element_wise(
+            *(pa.scalar(c, pa.large_string()) if isinstance(c, str) else c
+              for c in (_JOINED, pc.replace_substring(marked, "\n", f"\n {_JOINED}"), "")))
+        cut = pc.split_pattern(marked, " ")
+        bounds = np.asarray(cut.offsets, dtype=np.int64)
+        coded = cut.flatten().dictionary_encode()
+        pieces = [p[1:] if p[:1] == _JOINED else f" {p}" for p in coded.dictionary.to_pylist()]
+        first, rows = bounds[:-1], self._rows(pieces)[np.asarray(coded.indices)]
+        uncut = np.flatnonzero(np.asarray(whole))
+        rows[first[uncut]] = np.arange(len(uncut)) + self._learn([texts[i].as_py() for i in uncut.tolist()])
+        starts, sizes = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(starts - before[:-1], sizes) + np.arange(before[-1])], before[bounds]
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
