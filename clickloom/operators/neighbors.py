@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.scan import hot_keys, rows_per_bucket, running_rank
+from clickloom.operators.scan import key_sizes, rows_per_bucket, running_rank
 
 
 def _suffix(off: int) -> str:
@@ -46,7 +46,7 @@ def with_neighbors(
     keys = list(keys)
     offsets = [o for o in offsets if o != 0]
     rpb = rows_per_bucket(df, rows_per_bucket_override)
-    if not hot_keys(df, keys, order[0], rpb):
+    if key_sizes(df, keys)[0] <= rpb:
         # No key is large: one window gives the rank and the neighbours.
         w = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
         if distinct:

@@ -9,30 +9,26 @@ sends every row of a key to one task. With one user holding a third of all
 clicks, or with a global order and no key at all, that task holds a third
 of, or the whole, table.
 
-``running`` keeps the same result but splits every hot key into ranges of
-its first order column:
-
-1. One aggregation finds keys with more than ``rows_per_bucket`` rows, with
-   the range of their order values. Only those keys are split, and at most
-   ``MAX_SPLIT_KEYS`` of them (the biggest), so the list brought to the
-   driver and broadcast back has a fixed bound; any further key is still
-   computed exactly, just unsplit. With no hot key the plan is the plain
-   window.
-2. Each row of a hot key gets a bucket ``b``, a monotone function of its
-   order value: slices sized from the key's interquartile range so that a
-   bucket holds about ``rows_per_bucket`` rows; outliers get labels of
-   their own rather than stretching the slices.
-3. Per ``(key, b)`` the bucket totals are aggregated (partial aggregation
+``running`` keeps the same result but never needs a whole key in one task:
+
+1. One aggregation finds the number of rows and the size of the largest key.
+   If that is at most ``rows_per_bucket``, the plan is the plain window.
+2. Otherwise all rows are dealt into ranges of ``(keys, order)`` that hold
+   about ``rows_per_bucket`` rows each. The borders come from a sample of the
+   rows, over every order column, so bursts, outliers and equal first order
+   values are split as evenly as anything else. The number of a row's range
+   is its bucket ``_b``. Most keys lie in one bucket, a hot key in many.
+3. Per ``(key, _b)`` the bucket totals are aggregated (partial aggregation
    before the shuffle) and turned into "carry" totals of all earlier
    buckets by a window over the small bucket table.
 4. Carry rows are unioned with the data and a window partitioned by
-   ``(key, b)`` finishes the prefix inside each bucket; the carry row sorts
+   ``(key, _b)`` finishes the prefix inside each bucket; the carry row sorts
    first, so every frame includes it.
 
 Only associative, commutative aggregates split this way: ``sum``, ``min``
 and ``max`` (over any orderable type, structs included, which gives
-arg-max and arg-min). The first order column must be numeric and non-null;
-bucket boundaries only need to be monotone, so it is compared as a double.
+arg-max and arg-min). Only rows equal in the keys and all order columns are
+sure to share a bucket.
 """
 
 from __future__ import annotations
@@ -44,12 +40,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
 from clickloom.session import checkpointed
 
 ROWS_PER_BUCKET_CONF = "clickloom.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of keys split into buckets; bounds the broadcast.
-MAX_SPLIT_KEYS = 100_000
+# Spark samples about a million rows to find range borders: 100 a range for this many. Larger inputs get larger ranges.
+MAX_RANGES = 10_000
 
 _OPS = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -78,99 +75,26 @@ def _order_cols(order: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(c).desc() if descending else F.col(c).asc() for c in order]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
-    return reduce(
-        lambda a, b: a & b,
-        [left[k].eqNullSafe(right[f"{prefix}{i}"]) for i, k in enumerate(keys)],
-    )
+def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """Rows of the largest key and of all keys."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
+    return largest or 0, total or 0
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, rpb: int) -> list:
-    """Keys with more than ``rpb`` rows, with their row count; at most ``MAX_SPLIT_KEYS``.
+def with_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], rpb: int) -> tuple[DataFrame, bool]:
+    """Add the bucket ``_b`` of each row if a key has more than ``rpb`` rows; returns whether it was added.
 
-    One partial aggregation over the input; the result is bounded by
-    ``MAX_SPLIT_KEYS`` rows, so collecting it is safe at any scale.
+    The result is checkpointed to the shared folder: a row's bucket is the
+    number of the range it was dealt to, which must not change when a lost
+    executor makes Spark repeat a task.
     """
-    if not keys:
-        n = df.agg(F.count(F.lit(1)).alias("_n")).first()["_n"]
-        return [{"_n": n}] if n > rpb else []
-    return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(rpb))
-        .orderBy(F.col("_n").desc())
-        .limit(MAX_SPLIT_KEYS)
-        .collect()
-    )
-
-
-def _ranges(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Per key, the lower and upper quartiles of the order column."""
-    o = F.col(order_col).cast("double")
-    q = F.percentile_approx(o, [0.25, 0.75], 10_000)
-    return df.groupBy(*keys).agg(q[0].alias("_lo"), q[1].alias("_hi"))
-
-
-def _bucket(o: Column, lo: Column, hi: Column, nb: Column) -> Column:
-    """Monotone bucket label of ``o``: slices of the middle half of a key's order values.
-
-    Half of the ``nb`` buckets cover the interquartile range, so a bucket
-    holds about ``n / nb`` rows where the values are dense. Buckets are only
-    labels: a value far outside (a bogus time years away) gets its own label
-    instead of stretching everyone's slices, and only non-empty buckets ever
-    exist in the bucket table.
-    """
-    width = F.greatest((hi - lo) / F.greatest(nb / F.lit(2.0), F.lit(1.0)), F.lit(1.0))
-    return F.floor((o - lo) / width).cast("bigint")
-
-
-def with_buckets(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    rpb: int,
-) -> tuple[DataFrame, bool]:
-    """Add ``_b`` (bucket) and ``_hot`` columns; returns whether any key was split.
-
-    A hot key with ``n`` rows is cut into about ``ceil(n / rpb)`` buckets
-    (see ``_bucket``), so a bucket holds about ``rpb`` rows; all other rows
-    get ``_b = 0`` (one window partition per key, as usual).
-    """
-    hot = hot_keys(df, keys, order_col, rpb)
-    if not hot:
-        return df.withColumn("_b", F.lit(0).cast("bigint")).withColumn("_hot", F.lit(False)), False
-    o = F.col(order_col).cast("double")
-    if not keys:
-        r = _ranges(df, [], order_col).first()
-        nb = F.lit(float(math.ceil(hot[0]["_n"] / rpb)))
-        b = _bucket(o, F.lit(r["_lo"]), F.lit(r["_hi"]), nb)
-        return df.withColumn("_b", b).withColumn("_hot", F.lit(True)), True
-    spark = df.sparkSession
-    key_fields = [df.schema[k] for k in keys]
-    schema = ", ".join(
-        [f"_hk{i} {f.dataType.simpleString()}" for i, f in enumerate(key_fields)] + ["_nb double"]
-    )
-    table = spark.createDataFrame(
-        [(*[r[k] for k in keys], float(math.ceil(r["_n"] / rpb))) for r in hot], schema
-    )
-    # At most MAX_SPLIT_KEYS rows, so the broadcast has a fixed bound.
-    hot_rows = df.join(F.broadcast(table), _null_safe_on(df, table, keys, "_hk"), "inner")
-    ranges = _ranges(hot_rows, keys, order_col).collect()
-    counts = {tuple(h[k] for k in keys): h["_n"] for h in hot}
-    table = spark.createDataFrame(
-        [
-            (*key, float(math.ceil(counts[key] / rpb)), r["_lo"], r["_hi"])
-            for r in ranges
-            for key in [tuple(r[k] for k in keys)]
-        ],
-        schema + ", _lo double, _hi double",
-    )
-    joined = df.join(F.broadcast(table), _null_safe_on(df, table, keys, "_hk"), "left")
-    b = F.when(
-        F.col("_lo").isNotNull(), _bucket(o, F.col("_lo"), F.col("_hi"), F.col("_nb"))
-    ).otherwise(F.lit(0)).cast("bigint")
-    out = joined.withColumn("_b", b).withColumn("_hot", F.col("_lo").isNotNull())
-    return out.drop("_lo", "_hi", "_nb", *[f"_hk{i}" for i in range(len(keys))]), True
+    largest, total = key_sizes(df, keys)
+    if largest <= rpb:
+        return df, False
+    ranges = min(math.ceil(total / rpb), MAX_RANGES)
+    dealt = df.repartitionByRange(ranges, *keys, *order)
+    return checkpointed(dealt.withColumn("_b", F.spark_partition_id())), True
 
 
 def running(
@@ -210,26 +134,24 @@ def running(
     rpb = rows_per_bucket(df, rows_per_bucket_override)
     cols = df.columns
     x = df.select(*[F.col(c) for c in cols], *[a.value.alias(f"_v{i}") for i, a in enumerate(aggs)])
-    x, split = with_buckets(x, keys, order[0], rpb)
+    x, split = with_buckets(x, keys, order, rpb)
     vnames = [f"_v{i}" for i in range(len(aggs))]
-    if split:
-        x = checkpointed(x)
     data = x.withColumn("_k", F.lit(1))
     if split:
         bucket_order = F.col("_b").desc() if descending else F.col("_b").asc()
         wb = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
             Window.unboundedPreceding, -1
         )
-        hot_rows = x.where(F.col("_hot"))
+        counted = x
         if distinct:
-            hot_rows = hot_rows.groupBy(*keys, "_b", *order).agg(*[F.first(v).alias(v) for v in vnames])
-        totals = hot_rows.groupBy(*keys, "_b").agg(*[_OPS[a.op](v).alias(v) for a, v in zip(aggs, vnames)])
+            counted = x.groupBy(*keys, "_b", *order).agg(*[F.first(v).alias(v) for v in vnames])
+        totals = counted.groupBy(*keys, "_b").agg(*[_OPS[a.op](v).alias(v) for a, v in zip(aggs, vnames)])
         carry = totals.select(
             *keys,
             "_b",
             *[_OPS[a.op](v).over(wb).alias(v) for a, v in zip(aggs, vnames)],
             F.lit(0).alias("_k"),
-        )
+        ).where(reduce(Column.__or__, [F.col(v).isNotNull() for v in vnames]))
         data = data.unionByName(carry, allowMissingColumns=True)
         part = [*keys, "_b"]
     else:

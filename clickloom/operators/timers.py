@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.watermarks import bounded_disorder
-from clickloom.session import ensure_checkpoint_dir
+from clickloom.session import checkpointed, ensure_checkpoint_dir
 
 
 def followups(
@@ -82,18 +82,33 @@ def periodic_report(clicks: DataFrame, period_ms: int = 10_000) -> DataFrame:
 
     ``first_ts`` is the event time of the user's smallest ``seq``; the count
     covers all the user's clicks with ``ts_ms <= first_ts + period_ms``,
-    whatever their arrival order. Both steps are partial aggregations; the
-    join back is on user, where adaptive skew handling splits a hot user.
+    whatever their arrival order. Clicks are first counted per user and slot
+    of ``period_ms``. Whole slots before the report are added up from those
+    counts; single clicks are compared only in the slot of the report, found
+    by user and slot. So no task holds all clicks of a busy user.
     """
-    firsts = clicks.groupBy("user").agg(
-        (F.min_by("ts_ms", "seq") + F.lit(period_ms)).alias("fire_ts_ms")
+    def slot(at: str) -> Column:
+        return F.col(at) - F.pmod(F.col(at), F.lit(period_ms))
+
+    timed = clicks.select("user", "seq", "ts_ms", slot("ts_ms").alias("slot"))
+    slots = timed.groupBy("user", "slot").agg(
+        F.count(F.lit(1)).alias("cnt"), F.min_by("ts_ms", "seq").alias("ts_ms"), F.min("seq").alias("seq")
+    )
+    fires = (
+        slots.where(F.col("user").isNotNull())
+        .groupBy("user")
+        .agg((F.min_by("ts_ms", "seq") + F.lit(period_ms)).alias("fire_ts_ms"))
+        .withColumn("fire_slot", slot("fire_ts_ms"))
+    )
+    before = slots.select("user", "slot", "cnt").join(fires, "user").select(
+        "user", "fire_ts_ms", F.when(F.col("slot") < F.col("fire_slot"), F.col("cnt")).otherwise(0).alias("cnt")
     )
-    return (
-        clicks.select("user", "ts_ms")
-        .join(firsts, "user")
-        .groupBy("user", "fire_ts_ms")
-        .agg(F.count_if(F.col("ts_ms") <= F.col("fire_ts_ms")).cast("bigint").alias("cnt"))
+    within = (
+        timed.join(fires.withColumnRenamed("fire_slot", "slot"), ["user", "slot"])
+        .where(F.col("ts_ms") <= F.col("fire_ts_ms"))
+        .select("user", "fire_ts_ms", F.lit(1).alias("cnt"))
     )
+    return before.unionByName(within).groupBy("user", "fire_ts_ms").agg(F.sum("cnt").alias("cnt"))
 
 
 def _rearm_fires(ts_in_seq_order: np.ndarray, period_ms: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,11 +149,11 @@ def rearmed_report(clicks: DataFrame, period_ms: int = 10_000, **kw) -> DataFram
     bounded users are hash-partitioned and sorted by ``(user, seq)`` so one
     pass over each partition walks all of its users.
     """
-    from clickloom.operators.scan import hot_keys, rows_per_bucket
+    from clickloom.operators.scan import rows_per_bucket
 
     rpb = rows_per_bucket(clicks, kw.get("rows_per_bucket_override"))
     rows = clicks.select("user", "seq", "ts_ms")
-    hot = hot_keys(rows, ["user"], "seq", rpb)
+    hot = checkpointed(rows.groupBy("user").count().where(F.col("count") > rpb).select("user"))
     schema = "user string, fire_ts_ms bigint, cnt bigint"
 
     def walk_users(batches):
@@ -164,11 +179,10 @@ def rearmed_report(clicks: DataFrame, period_ms: int = 10_000, **kw) -> DataFram
         laid = df.repartition(int(n), "user").sortWithinPartitions("user", "seq")
         return laid.mapInPandas(walk_users, schema)
 
-    if not hot:
+    if hot.isEmpty():
         return by_user(rows)
-    hot_users = rows.sparkSession.createDataFrame([(r["user"],) for r in hot], "user string")
-    small = by_user(rows.join(F.broadcast(hot_users), "user", "left_anti"))
-    big = _rearm_by_doubling(rows.join(F.broadcast(hot_users), "user", "left_semi"), period_ms, **kw)
+    small = by_user(rows.join(hot, "user", "left_anti"))
+    big = _rearm_by_doubling(rows.join(hot, "user", "left_semi"), period_ms, **kw)
     return small.unionByName(big)
 
 

@@ -112,10 +112,24 @@ def test_buckets_stay_balanced_with_outliers(spark, keys):
     df = spark.createDataFrame(rows, "k string, ts bigint")
     from clickloom.operators.scan import with_buckets
 
-    out, split = with_buckets(df, keys, "ts", 100)
+    out, split = with_buckets(df, keys, ["ts"], 100)
     assert split
     sizes = [r["count"] for r in out.groupBy("_b").count().collect()]
-    assert len(sizes) >= 12 and max(sizes) <= 3 * 100
+    assert len(sizes) >= 12 and max(sizes) <= 2 * 100
+
+
+def test_buckets_split_bursts_and_equal_times(spark):
+    # A fifth of the rows in one second, another fifth at one and the same time, and many hot keys.
+    rnd = random.Random(4)
+    times = [rnd.randint(0, 86_400_000) for _ in range(6000)]
+    times += [40_000_000 + rnd.randint(0, 1000) for _ in range(2000)] + [50_000_000] * 2000
+    rows = [(i % 5, ts, i) for i, ts in enumerate(times)]
+    from clickloom.operators.scan import with_buckets
+
+    out, split = with_buckets(spark.createDataFrame(rows, "k int, ts bigint, seq bigint"), ["k"], ["ts", "seq"], 500)
+    assert split
+    sizes = [r["count"] for r in out.groupBy("_b").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 2 * 500
 
 
 @pytest.mark.parametrize("rpb", [5, 10_000])
