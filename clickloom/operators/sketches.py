@@ -10,6 +10,7 @@ standard errors; small groups stay in the sketch's exact list mode.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,19 +42,21 @@ def merge_sketches(sketches: DataFrame, group: Sequence[Column], name: str = "uv
     )
 
 
-def heavy_hitters(df: DataFrame, group: Column, item: str, share: float) -> DataFrame:
+def heavy_hitters(df: DataFrame, group: Column, item: str, share: float, tracked: int = 10_000) -> DataFrame:
     """Items holding at least ``share`` of their group's rows: ``_group, item, cnt_est``.
 
-    Counts per ``(group, item)`` and per group are partial aggregations
-    whose hash maps spill to disk instead of growing without bound; the
-    counts are exact, which is within any error allowance.
+    Each group keeps a frequent-items sketch of ``tracked`` items, however
+    many items it has, in the same pass that counts its rows. A count is
+    never too low, and too high by at most ``3.5 / tracked`` of the group's
+    rows, so no heavy item is missed.
     """
-    g = df.withColumn("_group", group)
-    per_item = g.groupBy("_group", item).agg(F.count(F.lit(1)).cast("bigint").alias("cnt_est"))
-    totals = g.groupBy("_group").agg(F.count(F.lit(1)).alias("_pv"))
-    return per_item.join(totals, "_group").where(
-        F.col("cnt_est") >= F.lit(share) * F.col("_pv")
-    ).select("_group", item, "cnt_est")
+    top = F.expr(f"approx_top_k(`{item}`, {min(tracked, math.ceil(2 / share))}, {tracked})")
+    sketched = df.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_pv"), top.alias("_top"))
+    return (
+        sketched.select("_group", "_pv", F.inline("_top").alias(item, "cnt_est"))
+        .where(F.col("cnt_est") >= F.lit(share) * F.col("_pv"))
+        .select("_group", item, "cnt_est")
+    )
 
 
 def roll_up_hours(hourly: DataFrame, hour_ms: str = "_h", name: str = "uv_est") -> DataFrame:
