@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed, and the documents that hold each line are
 counted per host. Lines above the limit (menus, notices, footers) are removed,
-and documents with little left are rejected. Copies of one document do not
-make a line common: documents are told apart by what stands around the line.
+and documents with little left are rejected. Exact copies of a text count as one
+document, and of a large group of near copies one document stays.
 
 All of it is DataFrame expressions.
 """
@@ -17,7 +17,7 @@ from clickloom.llm.storage import broadcast_if_small, stored
 from clickloom.llm.words import let, ngram_hashes, words_column
 from clickloom.sources.tables import read_table
 
-#: A line found in more than this many different surroundings on one host is boilerplate.
+#: A line found in more than this many different texts of one host is boilerplate.
 MAX_DOCUMENTS_PER_HOST = 50
 #: A document is rejected if boilerplate makes up more than this share of its words.
 MAX_REMOVED_SHARE = 0.8
@@ -75,11 +75,15 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def line_hashes(text: Column) -> Column:
-    """Hash of each line of the text, in order: lower case, white space squeezed; 0 for a line without words."""
+def squeezed_lines(text: Column) -> Column:
+    """The lines of the text in lower case, with single spaces between words and none around them."""
     squeezed = F.split(F.lower(F.regexp_replace(text, r"[\x20\x09\x0B-\x0D]+", " ")), "\n")
-    return F.transform(squeezed, lambda line: F.when(F.trim(line) == "", F.lit(0).cast("long")).otherwise(
-        F.xxhash64(F.trim(line))))
+    return F.transform(squeezed, F.trim)
+
+
+def line_hash(line: Column) -> Column:
+    """Hash of a squeezed line on its host (``source``); 0 for a line without words."""
+    return F.when(line == "", F.lit(0).cast("long")).otherwise(F.xxhash64("source", line))
 
 
 def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataFrame:
@@ -87,23 +91,48 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HO
 
     ``_document`` is a hash of id, host and text, so repeated rows share an entry.
     """
-    lines = (
-        docs.select(document_key().alias("document"), "source", line_hashes(F.col("text")).alias("h"))
-        .select("document", "source", "h", F.posexplode("h").alias("i", "line"))
-        .where("line != 0")
-        .select("document", "source", "line", F.xxhash64(
-            F.when(F.col("i") > 0, F.get("h", F.col("i") - 1)), F.get("h", F.col("i") + 1)).alias("around"))
-    )
-    common = (
-        lines.groupBy("source", "line").agg(F.count_distinct("around").alias("documents"))
-        .where(F.col("documents") > max_documents)
-        .select(F.col("source").alias("host"), F.col("line").alias("common"))
-    )
-    found = stored(lines.join(
-        common, (F.col("line") == F.col("common")) & F.col("source").eqNullSafe(F.col("host"))
-    ).select("document", "line").distinct(), "boilerplate")
+    words = lambda line: F.when(line == "", 0).otherwise(
+        F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+    entries = F.transform(squeezed_lines(F.col("text")), lambda line: F.struct(
+        line_hash(line).alias("line"), words(line).alias("words")))
+    lines = docs.select(
+        document_key().alias("document"), F.xxhash64("text").alias("copy"), entries.alias("entries")
+    ).select(
+        "document", "copy", F.aggregate("entries.words", F.lit(0), lambda a, b: a + b).alias("n_words"),
+        F.posexplode("entries").alias("i", "entry"),
+    ).select("document", "copy", "n_words", "i", "entry.*").where("line != 0")
+    common = lines.groupBy("line").agg(F.count_distinct("copy").alias("documents")).where(
+        F.col("documents") > max_documents).select("line")
+    found = stored(lines.join(common, "line").distinct(), "boilerplate")
+    spared = spared_lines(docs, found, max_documents)
+    removed = found.join(broadcast_if_small(spared), ["document", "line"], "left_anti")
     return broadcast_if_small(
-        found.groupBy(F.col("document").alias("_document")).agg(F.collect_set("line").alias("_lines")), found)
+        removed.groupBy(F.col("document").alias("_document")).agg(F.collect_set("line").alias("_lines")), found)
+
+
+def spared_lines(docs: DataFrame, found: DataFrame, max_documents: int) -> DataFrame:
+    """``(document, line)``: common lines that stay in one document, as their text would be lost otherwise.
+
+    Many near copies of a text make all its lines common, and each of them
+    would be rejected. So lines are told apart by who holds them: menus stand in
+    more than ``max_documents`` documents that have enough text besides, and
+    go everywhere. The others stay in the document with the smallest id, if it
+    is the first to hold most of its text.
+    """
+    rejected = stored(found.groupBy("document").agg(F.sum("words").alias("common"), F.first("n_words").alias("n_words"))
+                      .where(F.col("common") > MAX_REMOVED_SHARE * F.col("n_words")), "rejected")
+    few = broadcast_if_small(rejected)
+    menus = found.join(few, "document", "left_anti").groupBy("line").agg(
+        F.count_distinct("copy").alias("documents")).where(F.col("documents") > max_documents).select("line")
+    # The condition needs both sides, so that only joined texts are judged.
+    texts = docs.select(document_key().alias("document"), "doc_id", "text").join(few, "document").withColumn(
+        "text", F.when(F.col("common") > 0, F.col("text")))
+    good = with_text_statistics(texts).where("not base_failed").select("document", "doc_id").distinct()
+    shared = stored(found.join(good, "document").join(broadcast_if_small(menus), "line", "left_anti"), "shared-lines")
+    first = shared.groupBy("line").agg(F.min(F.struct("doc_id", "document")).alias("first"))
+    spared = shared.join(broadcast_if_small(first), "line").where("document = first.document").groupBy(
+        "document", "n_words").agg(F.sum("words").alias("own")).where("2 * own > n_words").select("document")
+    return shared.join(broadcast_if_small(spared), "document").select("document", "line").distinct()
 
 
 def document_key() -> Column:
@@ -120,7 +149,7 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataF
     """
     common = boilerplate_lines(docs.select("doc_id", "text", "source"), max_documents)
     joined = docs.join(common, document_key() == F.col("_document"), "left")
-    cleaned = let(line_hashes(F.col("text")), lambda h: F.array_join(F.filter(
+    cleaned = let(F.transform(squeezed_lines(F.col("text")), line_hash), lambda h: F.array_join(F.filter(
         F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", F.get(h, i))), "\n"))
     left = F.size(words_column(F.col("clean_text"))).cast("long")
     return (

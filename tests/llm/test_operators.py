@@ -170,6 +170,39 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert all(r.n_removed_words == (12 if r.doc_id < 100 else 0) for r in got)
 
 
+def judged(spark, texts):
+    made = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    return {r.doc_id: r for r in quality.judge(made).collect()}
+
+
+def own_text(i, n=30):
+    return " ".join(f"w{i}x{k}" for k in range(n))
+
+
+def test_lines_with_constant_neighbours_are_boilerplate(spark):
+    menu, footer = "home page\nabout us\ncontact", "all rights reserved"
+    got = judged(spark, [f"{menu}\n{own_text(i)}\n\n{footer}" for i in range(51)])
+    assert {r.clean_text for r in got.values()} == {f"{own_text(i)}\n" for i in range(51)}
+    assert all(r.kept and r.n_removed_words == 8 for r in got.values())
+
+
+def test_a_line_counts_once_per_text(spark):
+    line = "see also the other page"
+    often = "\n".join(f"{own_text(k, 12)}\n{line}" for k in range(60))
+    got = judged(spark, [often] + [f"{own_text(100 + i)}\n{line}" for i in range(49)])
+    assert all(r.n_removed_words == 0 for r in got.values())
+
+
+def test_one_of_many_near_copies_stays(spark):
+    menu = "home about contact imprint news help shop cart login search map jobs"
+    copies = [f"{menu}\n" + "\n".join(own_text(k if k != i % 7 else 1000 + i, 10) for k in range(12)) for i in range(80)]
+    pages = [f"{menu}\n{own_text(2000 + i)}" for i in range(60)] + [f"{menu}\npage {i}" for i in range(5)]
+    got = judged(spark, copies + pages)
+    kept = [i for i, r in got.items() if r.kept]
+    assert sorted(kept) == [0, *range(80, 140)]
+    assert got[0].clean_text == copies[0].removeprefix(f"{menu}\n")
+
+
 def test_fingerprints_share_a_hash_with_every_long_match(spark):
     rng = random.Random(3)
     words = [str(rng.random()) for _ in range(200)]
