@@ -2,7 +2,7 @@
 
 Documents are posted under each coordinate-value pair of their signature. Two
 sets with a Jaccard similarity of 0.85 agree in about 54 of 64 coordinates, and
-in fewer than ``MIN_MATCHES`` about once in a million pairs. So
+in fewer than ``least_matches`` a few times in a million pairs. So
 
 * a document that shares fewer pairs than that with anyone is out at once,
 * the others are posted only under their rarest pairs, just as many as any
@@ -17,6 +17,7 @@ blocks, every pair of blocks in a task of its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,13 +34,24 @@ from clickloom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
-MIN_MATCHES = 40
 SIMILARITY_PERCENT = 85
+#: Share of the pairs just similar enough that may be missed.
+MISSED = 3e-6
 BLOCK = 1000
 SIGNED = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>"
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates sets of that similarity agree, but for a share of ``MISSED``."""
+    p, missed = percent / 100, 0.0
+    for n in range(COORDINATES):
+        missed += math.comb(COORDINATES, n) * p**n * (1 - p) ** (COORDINATES - n)
+        if missed > MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's shingles, A-Z in lower case.
 
@@ -114,12 +126,14 @@ def tie(n: int, related: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tu
             yield from ((i, first) for i in found)
 
 
-def link_groups(rows: DataFrame, key: str, exact: bool) -> DataFrame:
+def link_groups(rows: DataFrame, key: str, exact: bool, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect the documents of each key as their similarity does.
 
-    Signatures must agree in ``MIN_MATCHES`` coordinates. With ``exact``, the
+    Signatures must agree in ``least_matches(percent)`` coordinates. With ``exact``, the
     shingle sets of the column ``text`` are compared as well.
     """
+    least = least_matches(percent)
+
     def links(group: pa.Table) -> Iterator[tuple[int, int]]:
         ids = group.column("doc_id").to_pylist()
         sizes = group.column("n_shingles").to_numpy()
@@ -127,15 +141,15 @@ def link_groups(rows: DataFrame, key: str, exact: bool) -> DataFrame:
         sets = shingle_sets(group.column("text").combine_chunks()) if exact else []
 
         def related(i: int, others: np.ndarray) -> np.ndarray:
-            near = 100 * np.minimum(sizes[others], sizes[i]) >= SIMILARITY_PERCENT * np.maximum(sizes[others], sizes[i])
-            near[near] = (table[others[near]] == table[i]).sum(1) >= MIN_MATCHES
+            near = 100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])
+            near[near] = (table[others[near]] == table[i]).sum(1) >= least
             if exact and near.any():
                 picked = others[near]
                 values = np.concatenate([sets[j] for j in picked])
                 at = np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)
                 both = np.add.reduceat((sets[i][at] == values).astype(np.int64),
                                        np.concatenate([[0], np.cumsum(sizes[picked])[:-1]]))
-                near[near] = 100 * both >= SIMILARITY_PERCENT * (sizes[picked] + sizes[i] - both)
+                near[near] = 100 * both >= percent * (sizes[picked] + sizes[i] - both)
             return near
 
         return ((ids[i], ids[j]) for i, j in tie(len(ids), related))
@@ -168,20 +182,20 @@ def link_groups(rows: DataFrame, key: str, exact: bool) -> DataFrame:
     return grouped.mapInArrow(run, "a bigint, b bigint")
 
 
-def posting_lists(signed: DataFrame) -> DataFrame:
-    """``(posting, doc_id)``: every document under its rarest shared coordinate-value pairs."""
+def posting_lists(signed: DataFrame, least: int) -> DataFrame:
+    """``(posting, doc_id)``: documents under their rarest shared coordinate-value pairs; partners share ``least``."""
     posted = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "value")).select(
         "doc_id", (F.col("value").cast("long") * COORDINATES + F.col("coordinate")).alias("posting"))
     shared = posted.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1")
     each = posted.join(shared, "posting").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "posting"))).alias("p"))
-    prefix = F.slice("p", F.lit(1), F.size("p") - (MIN_MATCHES - 1))
-    return each.where(F.size("p") >= MIN_MATCHES).select("doc_id", F.explode(prefix).alias("p")).select("doc_id", "p.posting")
+    prefix = F.slice("p", F.lit(1), F.size("p") - (least - 1))
+    return each.where(F.size("p") >= least).select("doc_id", F.explode(prefix).alias("p")).select("doc_id", "p.posting")
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    Documents are linked if at least 85% of the shingles that either has are in
+    Documents are linked if at least ``percent`` % of the shingles that either has are in
     both. ``component_id`` is the smallest id that links lead to, and ``kept``
     marks the document of that id. Documents without words link to nothing. An
     id stands for one document: rows that repeat it share its group. Rows
@@ -191,12 +205,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
         F.min(F.struct("doc_id", "signature")).alias("first")).select(*same_set, "first.*"), "distinct-sets")
-    posts = stored(posting_lists(classes), "postings")
+    posts = stored(posting_lists(classes, least_matches(percent)), "postings")
     sizes = classes.select("doc_id", "n_shingles", "signature")
-    families = components(link_groups(posts.join(sizes, "doc_id"), "posting", exact=False))
+    families = components(link_groups(posts.join(sizes, "doc_id"), "posting", exact=False, percent=percent))
     families = broadcast_if_small(stored(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families"))
     texts = docs.select("doc_id", "text").join(families, "doc_id").dropDuplicates(["doc_id"])
-    groups = components(link_groups(texts.join(sizes, "doc_id"), "family", exact=True))
+    groups = components(link_groups(texts.join(sizes, "doc_id"), "family", exact=True, percent=percent))
     groups = broadcast_if_small(stored(groups, "groups"))
     classes = classes.select(*same_set, F.col("doc_id").alias("first")).join(
         groups, F.col("first") == F.col("node"), "left").select(
@@ -207,9 +221,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` without the documents that nearly repeat one with a smaller id; same columns."""
-    others = stored(group_near_duplicates(docs).where("not kept").select("doc_id"), "near-duplicates")
+    others = stored(group_near_duplicates(docs, percent).where("not kept").select("doc_id"), "near-duplicates")
     return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from clickloom.llm import archives, fingerprints, mixing, neardup, packing, passages, quality, suffixtree, tokens
 from clickloom.llm.chat import escape, format_conversations, parse, unescape
 from clickloom.llm.graph import components
@@ -65,6 +66,15 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_similarity_of_near_duplicates(spark):
+    base = own_text(0, 300).split()
+    edited = [f"edit{i}" if i % 50 == 20 else w for i, w in enumerate(base)]  # 266 of 326 shingles are in both
+    docs = spark.createDataFrame([(0, " ".join(base)), (1, " ".join(edited))], "doc_id bigint, text string")
+    assert neardup.keep_one_of_each(docs).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [0]
+    assert (neardup.least_matches(80), neardup.least_matches(85)) == (35, 40)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200 + i) for i in range(50)]
     found = dict(components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
