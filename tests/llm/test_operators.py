@@ -249,6 +249,14 @@ def test_suffix_tree_beats_word_counts_on_held_out_text(spark):
     assert sum(r.score for r in held) > 0.45 * sum(r.base_score for r in held)
 
 
+def test_suffix_tree_keeps_rare_contexts_of_a_large_corpus(spark):
+    filler = spark.range(64).selectExpr("id", "repeat('x ', 100000)")
+    rare = spark.createDataFrame([(i, own_text(0)) for i in (100, 101, 102)], "id bigint, text string")
+    docs = filler.union(rare).toDF("doc_id", "text")
+    held = suffixtree.score_documents(docs, docs.doc_id == 102).where("held_out").first()
+    assert held.train_tokens > 6_400_000 and held.score > 0.2 * held.base_score
+
+
 def test_empty_tables(docs, tokenizer):
     none = docs.limit(0)
     for result in (neardup.keep_one_of_each(none), passages.remove_repeats(none), mixing.mix(none), quality.keep_good(none),
