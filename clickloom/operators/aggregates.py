@@ -111,6 +111,11 @@ def count_changelog(df: DataFrame, key: str, order_col: str, **kw) -> DataFrame:
     ``-U`` with the previous count and ``+U`` with the new one.
     """
     counted = running(df, [key], [order_col], [Agg("cnt", "sum", F.lit(1).cast("bigint"))], **kw)
+    return as_changelog(counted, key, order_col)
+
+
+def as_changelog(counted: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The changes that lead to each running count ``cnt``: ``+I`` of 1, or ``-U`` of the count before and ``+U``."""
     ops = F.when(
         F.col("cnt") == 1, F.array(F.struct(F.lit("+I").alias("op"), F.col("cnt").alias("c")))
     ).otherwise(

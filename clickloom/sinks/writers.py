@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.aggregates import latest_per_key
 from clickloom.session import checkpoint_dir
+from clickloom.sinks.merged import MergedTable, key_bucket
 
 
 def output_folder(df: DataFrame, name: str) -> str:
@@ -93,7 +94,7 @@ def publish(payload: DataFrame, bootstrap_servers: str, **options: str) -> None:
 
 
 def read_topic(spark, bootstrap_servers: str, topic: str = "click", stream: bool = True, **options: str) -> DataFrame:
-    """Records of ``topic`` as strings, starting at the latest offset when no progress is stored.
+    """Records of ``topic`` with key and value as strings, starting at the latest offset when no progress is stored.
 
     A streaming query resumes from its own checkpoint; ``startingOffsets``
     only applies to its first run.
@@ -103,7 +104,7 @@ def read_topic(spark, bootstrap_servers: str, topic: str = "click", stream: bool
     reader = reader.option("startingOffsets", "latest" if stream else "earliest")
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select(F.col("value").cast("string").alias("value"))
+    return reader.load().withColumns({c: F.col(c).cast("string") for c in ("key", "value")})
 
 
 # ---------------------------------------------------------------- JDBC
@@ -176,24 +177,30 @@ def latest_url_per_user(page_views: DataFrame) -> DataFrame:
     return latest_per_key(rows, "user", "seq", ["url"])
 
 
+def _store(spark, path: str, schema: str | None, key: str) -> MergedTable:
+    return MergedTable(spark, path, schema, key_bucket(key))
+
+
 def upsert_stream(changes: DataFrame, store_path: str, checkpoint: str, key: str = "user", order_col: str = "seq"):
-    """Streaming upsert into a folder-backed store keyed by ``key``.
+    """Streaming upsert into a store under ``store_path`` with one row per ``key``.
 
-    Each micro-batch's latest row per key is written under ``batch=<id>``
-    with overwrite, so a replayed batch replaces itself; reading the store
-    (``read_store``) keeps, per key, the row with the greatest ``order_col``.
+    Per key, the row with the greatest ``order_col`` wins, whatever the order
+    of arrival. A batch that runs again changes nothing.
     """
+    values = [c for c in changes.columns if c not in (key, order_col)]
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in changes.dtypes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, key, order_col, [c for c in batch.columns if c not in (key, order_col)])
-        latest.write.mode("overwrite").parquet(os.path.join(store_path, f"batch={batch_id}"))
+        store = _store(batch.sparkSession, store_path, schema, key)
+        if not store.has_step(batch_id):
+            store.stage(batch_id, latest_per_key(batch, key, order_col, values), lambda old, new: latest_per_key(
+                old.unionByName(new), key, order_col, values)).commit()
 
     return changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
 
 
-def read_store(spark, store_path: str, key: str = "user", order_col: str = "seq") -> DataFrame:
-    rows = spark.read.parquet(store_path).drop("batch")
-    return latest_per_key(rows, key, order_col, [c for c in rows.columns if c not in (key, order_col)])
+def read_store(spark, store_path: str, key: str = "user") -> DataFrame:
+    return _store(spark, store_path, None, key).read()
 
 
 # ---------------------------------------------------------------- user-supplied writers
