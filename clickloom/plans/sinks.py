@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.sinks import writers
+from clickloom.sinks import clients, writers
 from clickloom.sources.tables import read_table
 
 
@@ -55,8 +53,8 @@ WHERE "user" IS NOT NULL AND url IS NOT NULL GROUP BY "user"
 
 
 def write_custom_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hand every click to a per-task client (JSON-lines files here); return what it wrote."""
+    """Hand every click to a client of its task, which here writes JSON lines; return what was delivered."""
     pv = read_table(spark, data_dir, "page_views").select("seq", "user", "url", "ts_ms")
     path = out_dir or writers.output_folder(pv, "custom_sink")
-    writers.write_with_client(pv, partial(writers.FileClient, path))
-    return spark.read.schema("seq bigint, user string, url string, ts_ms bigint").json(path)
+    clients.write_with_client(pv, clients.JsonLines(path, "clicks"))
+    return spark.read.schema("seq bigint, user string, url string, ts_ms bigint").json(f"{path}/clicks")

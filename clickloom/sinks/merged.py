@@ -130,7 +130,7 @@ class Staged:
         self.table.publish(self.version)
 
 
-def key_bucket(key: str, buckets: int = 64) -> Column:
+def key_bucket(key: str, buckets: int = 16) -> Column:
     """Buckets of about equal numbers of keys."""
     return F.pmod(F.hash(key), F.lit(buckets))
 

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterable
-from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.aggregates import latest_per_key
@@ -118,36 +116,56 @@ def insert_jdbc(
     payload: DataFrame,
     url: str,
     table: str,
+    load: str,
     properties: dict[str, str] | None = None,
     batch_size: int = 1000,
     retries: int = 5,
 ) -> None:
-    """Insert rows in JDBC batches of ``batch_size``; a failed write is retried up to ``retries`` times.
+    """Insert rows once, in JDBC batches of ``batch_size``; a failed write is retried up to ``retries`` times.
 
-    Spark commits each task's rows in one transaction, so a failed task
-    leaves none of its rows and its retry (``spark.task.maxFailures``, set
-    at session start) re-inserts them once; a failed job is resubmitted.
+    Tasks write to a table of their own, ``<table>_<load>``, which each try
+    replaces. One transaction then moves its rows to ``table`` and notes the
+    name ``load`` in ``<table>_loads (load_name)``, which must exist. A load that
+    is noted there is not inserted again.
     """
-    props = {"batchsize": str(batch_size), **(properties or {})}
-    props.setdefault("isolationLevel", "READ_COMMITTED")
+    props = {"batchsize": str(batch_size), "isolationLevel": "READ_COMMITTED", **(properties or {})}
+    staged = f"{table}_{load}"
+    jvm = payload.sparkSession._jvm
+    login = jvm.java.util.Properties()
+    for name, value in (properties or {}).items():
+        login.setProperty(name, value)
     for attempt in range(retries + 1):
+        connection = None
         try:
-            payload.write.mode("append").jdbc(url, table, properties=props)
+            connection = jvm.java.sql.DriverManager.getConnection(url, login)
+            noted = connection.prepareStatement(f"SELECT load_name FROM {table}_loads WHERE load_name = ?")
+            noted.setString(1, load)
+            if noted.executeQuery().next():
+                return
+            payload.write.mode("overwrite").jdbc(url, staged, properties=props)
+            connection.setAutoCommit(False)
+            columns = ", ".join(payload.columns)
+            connection.createStatement().executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}")
+            note = connection.prepareStatement(f"INSERT INTO {table}_loads (load_name) VALUES (?)")
+            note.setString(1, load)
+            note.executeUpdate()
+            connection.commit()
+            connection.createStatement().executeUpdate(f"DROP TABLE {staged}")
+            connection.commit()
             return
         except Exception:
             if attempt == retries:
                 raise
+        finally:
+            if connection is not None:
+                connection.close()
 
 
 def insert_jdbc_stream(payload: DataFrame, url: str, table: str, checkpoint: str, properties: dict[str, str] | None = None):
-    """Streaming insert: each micro-batch is written to a table named after its
-    batch id and overwritten when a batch is replayed, so replays never add
-    rows twice; readers take the union of the batch tables."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").jdbc(url, f"{table}_b{batch_id}", properties={"batchsize": "1000", **(properties or {})})
-
-    return payload.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+    """Streaming insert: each micro-batch is a load of its own, so a batch that runs again adds nothing."""
+    return payload.writeStream.foreachBatch(
+        lambda batch, batch_id: insert_jdbc(batch, url, table, f"batch_{batch_id}", properties)
+    ).option("checkpointLocation", checkpoint).start()
 
 
 # ---------------------------------------------------------------- search documents
@@ -201,65 +219,3 @@ def upsert_stream(changes: DataFrame, store_path: str, checkpoint: str, key: str
 
 def read_store(spark, store_path: str, key: str = "user") -> DataFrame:
     return _store(spark, store_path, None, key).read()
-
-
-# ---------------------------------------------------------------- user-supplied writers
-
-class Client(Protocol):
-    def write(self, row: Row) -> None: ...
-
-    def close(self) -> None: ...
-
-
-def write_with_client(df: DataFrame, open_client: Callable[[int], Client]) -> None:
-    """Hand every row to a client opened once per task and closed after its last row,
-    also when writing fails."""
-
-    def run(rows: Iterable[Row]) -> None:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        client = open_client(ctx.partitionId() if ctx else 0)
-        try:
-            for row in rows:
-                client.write(row)
-        finally:
-            client.close()
-
-    df.foreachPartition(run)
-
-
-class FileClient:
-    """A client writing JSON lines, one file per partition, under a shared folder.
-
-    Lines go to a temporary file named after the task attempt and are
-    renamed into ``part-<partition>.jsonl`` on close, so a retried task
-    replaces the file of a failed attempt instead of adding rows twice.
-    """
-
-    def __init__(self, folder: str, partition_id: int) -> None:
-        from pyspark import TaskContext
-
-        os.makedirs(folder, exist_ok=True)
-        ctx = TaskContext.get()
-        attempt = ctx.taskAttemptId() if ctx else uuid.uuid4().int
-        self._final = os.path.join(folder, f"part-{partition_id:05d}.jsonl")
-        self._tmp = os.path.join(folder, f".part-{partition_id:05d}.{attempt}.tmp")
-        self._fh: Any = open(self._tmp, "w", encoding="utf-8")
-        self._ok = True
-
-    def write(self, row: Row) -> None:
-        import json
-
-        try:
-            self._fh.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
-        except Exception:
-            self._ok = False
-            raise
-
-    def close(self) -> None:
-        self._fh.close()
-        if self._ok:
-            os.replace(self._tmp, self._final)
-        else:
-            os.remove(self._tmp)
