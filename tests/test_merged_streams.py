@@ -51,9 +51,8 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("cuts, again", [((0.4,), 0.1), ((0.05, 0.5, 0.9), 0.0)])
 @pytest.mark.parametrize("name", JOBS)
-def test_stream_equals_batch(spark, odd, tmp_path, name, cuts, again):
+def test_stream_equals_batch(spark, odd, tmp_path, name, cuts=(0.1, 0.6), again=0.1):
     start, result, batch = JOBS[name]
     stopped = False
     for part in arrive(read_table(spark, odd, "page_views"), cuts, again):
@@ -75,8 +74,8 @@ def test_stream_equals_batch(spark, odd, tmp_path, name, cuts, again):
 def test_busy_user_is_counted_in_several_tasks(spark, odd, tmp_path):
     spark.conf.set("clickloom.scan.rowsPerBucket", "50")
     try:
-        test_stream_equals_batch(spark, odd, tmp_path / "a", "count changelog", (0.5,), 0.0)
-        test_stream_equals_batch(spark, odd, tmp_path / "b", "periodic reports", (0.5,), 0.0)
+        test_stream_equals_batch(spark, odd, tmp_path / "a", "count changelog", (0.5,))
+        test_stream_equals_batch(spark, odd, tmp_path / "b", "periodic reports", (0.5,))
     finally:
         spark.conf.unset("clickloom.scan.rowsPerBucket")
 

@@ -10,10 +10,15 @@ import os
 
 import pytest
 
-from clickloom.plans import feeds, layout, orders, running, sinks, sql, text, watermarks, windows
+from clickloom.plans import feeds, layout, orders, running, sinks, sql, text, visits, watermarks, windows
 from tests.compare import assert_same
 
 CASES = {
+    "user_sessions": (visits.user_sessions, visits.USER_SESSIONS_SQL),
+    "product_conversion_report": (visits.product_conversion_report, visits.PRODUCT_CONVERSION_REPORT_SQL),
+    "account_takeover_alerts": (visits.account_takeover_alerts, visits.ACCOUNT_TAKEOVER_ALERTS_SQL),
+    "also_viewed_products": (visits.also_viewed_products, visits.ALSO_VIEWED_PRODUCTS_SQL),
+    "daily_purchase_funnel": (visits.daily_purchase_funnel, visits.DAILY_PURCHASE_FUNNEL_SQL),
     "read_click_lines": (feeds.read_click_lines, feeds.READ_CLICK_LINES_SQL),
     "parse_click_lines": (feeds.parse_click_lines_job, feeds.PARSE_CLICK_LINES_SQL),
     "dedup_page_views": (feeds.dedup_page_views, feeds.DEDUP_PAGE_VIEWS_SQL),

@@ -22,7 +22,7 @@ SCAN_QUERIES = [
     "late_row_status", "late_events", "allowed_lateness_url_count", "late_url_count_changelog", "window_close_report",
     "event_time_followups", "periodic_pv_rearmed", "login_fail_alerts", "consecutive_login_fails", "login_fail_alerts_within",
     "order_pay_matches",
-    "order_pay_timeouts",
+    "order_pay_timeouts", "user_sessions", "product_conversion_report", "account_takeover_alerts", "daily_purchase_funnel",
 ]
 
 
