@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.time import MINUTE
 from clickloom.operators.scan import Agg, running
+from clickloom.session import checkpointed
 
 GAP_MS = 30 * MINUTE
 
@@ -36,7 +37,8 @@ def top_partners(views: DataFrame, group: list[str], item: str, n: int, large: i
     groups with its partner than those do and comes after them. How many large
     groups two items share is then read off their lists of large groups.
     """
-    members = views.select(*group, F.col(item).alias("item")).distinct()
+    # Read several times below, and the sessions behind it take two scans.
+    members = checkpointed(views.select(*group, F.col(item).alias("item")).distinct())
     sizes = members.groupBy(*group).agg(F.count("*").alias("_size"))
     small = members.join(sizes.where(F.col("_size").between(2, large)), group, "left_semi")
     rows = small.groupBy(*group).agg(F.array_sort(F.collect_set("item")).alias("items"))
