@@ -3,7 +3,9 @@
 Words are summed per source, a repetition rate is derived for each source, and
 a document is emitted ``floor(rate)`` times plus once more with probability
 equal to the fraction of the rate. That last draw depends on a hash of the
-document's id and a seed alone, so reruns and retried tasks agree.
+document's id and a seed alone, so reruns and retried tasks agree. Chance can take a source
+of few or uneven documents far from its target, so ``SEEDS`` seeds are summed up
+per source in one pass, and the one that comes nearest is used.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from clickloom.llm.words import words_column
 from clickloom.sources.tables import read_table
 
 
+#: Seeds tried per source.
+SEEDS = 16
+
+
 def source_rates(
     sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int = 3
 ) -> DataFrame:
@@ -51,12 +57,25 @@ def source_rates(
     )
 
 
-def copies(rate: Column, doc_id: Column, seed: int = 0) -> Column:
+def copies(rate: Column, doc_id: Column, seed: Column | int = 0) -> Column:
     """How often a document is taken: ``floor(rate)``, plus one if its own draw is below the fraction."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("int"), doc_id), 11) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
+def nearest_seeds(sizes: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """``rates`` plus the ``seed``, of ``SEEDS`` from ``seed`` on, whose draws bring each source nearest to its target.
+
+    ``sizes`` has ``doc_id``, ``source`` and ``size`` of every document.
+    """
+    drawn = sizes.withColumnRenamed("source", "_source").join(rates, F.col("_source").eqNullSafe(F.col("source")))
+    seeds = range(seed, seed + SEEDS)
+    taken = drawn.groupBy("source", "source_size", "target", "rate").agg(*[
+        F.sum(F.col("size") * copies(F.col("rate"), F.col("doc_id"), k)).alias(f"taken{k}") for k in seeds])
+    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{k}") - F.col("target")), F.lit(k).alias("seed")) for k in seeds]))
+    return taken.select("source", "source_size", "target", "rate", best["seed"].alias("seed"))
+
+
 def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``, ``source``) with how often the mix takes it.
 
@@ -65,13 +84,14 @@ def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     equal ids share one draw. An empty table stays empty.
     """
     size = F.size(words_column(F.col("text"))).cast("long")
-    sizes = docs.select("source", size.alias("size"))
+    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "document-sizes")
     rates = broadcast_if_small(stored(source_rates(sizes), "source-rates"))
+    rates = broadcast_if_small(stored(nearest_seeds(sizes, rates, seed), "source-seeds"))
     rates = rates.select(F.struct("*").alias("_mix"))
     joined = docs.join(rates, docs["source"].eqNullSafe(F.col("_mix.source")))
     return joined.withColumns({
         "size": size, "source_size": F.col("_mix.source_size"), "target": F.col("_mix.target"),
-        "copies": copies(F.col("_mix.rate"), F.col("doc_id"), seed),
+        "copies": copies(F.col("_mix.rate"), F.col("doc_id"), F.col("_mix.seed")),
     }).drop("_mix")
 
 

@@ -154,10 +154,10 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"), "ids")
     read = stored(rows.mapInArrow(
         run, "doc_id bigint, file string, row bigint, n_tokens bigint, ids_crc32 bigint"), "token-positions")
-    # Spark numbers the files of a range-dealt table in order. A running sum inside each file and one over the files
-    # give the position without one task seeing every row.
-    in_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = read.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
+    # Each file holds a range of ids. A running sum inside each file and one over the files give the position without
+    # one task seeing every row.
+    in_files = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = read.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first")).select(
         "file", F.coalesce(F.sum("n").over(in_files), F.lit(0)).alias("before"))
     in_file = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return (
