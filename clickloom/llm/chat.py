@@ -19,7 +19,7 @@ START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 FORMATTED = "conv_id bigint, text string, input_ids array<int>, loss_mask array<boolean>"
 DIGEST = ("conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
           "formatted_chars bigint, n_tokens bigint")
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 500_000
 
 
 def escape(text: str) -> str:
@@ -133,15 +133,18 @@ def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame
         tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             out = []
-            for row in batch.to_pylist():
-                turns = parse(row["text"])
-                ids, on = np.array(row["input_ids"], np.int64), np.array(row["loss_mask"], bool)
+            for i in range(len(batch)):
+                row = {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+                conv_id, text = row["conv_id"].as_py(), row["text"].as_py()
+                turns = parse(text)
+                ids = row["input_ids"].values.to_numpy()
+                on = row["loss_mask"].values.to_numpy(zero_copy_only=False)
                 borders = np.flatnonzero(np.diff(np.concatenate([[False], on, [False]]))).reshape(-1, 2)
                 loss = "".join(unescape(tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False))
                                for a, b in borders)
                 said = "".join(f"{role}\n{text}\n" for role, text in turns)
-                out.append((row["conv_id"], len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss),
-                            hashlib.sha256(loss.encode()).hexdigest(), len(row["text"]), len(ids)))
+                out.append((conv_id, len(turns), hashlib.sha256(said.encode()).hexdigest(), len(loss),
+                            hashlib.sha256(loss.encode()).hexdigest(), len(text), len(ids)))
             names = [c.split()[0] for c in DIGEST.split(", ")]
             kinds = [pa.string() if "sha256" in c else pa.int64() for c in names]
             columns = list(zip(*out)) or [[] for _ in names]
