@@ -11,6 +11,7 @@ import itertools
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,12 @@ class Encoder:
         return self.ids[np.repeat(starts - before[:-1], sizes) + np.arange(before[-1])], before[bounds]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """The encoder of this Python worker, whose tasks share the pieces that it knows."""
+    return Encoder(path)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batch in parts whose texts hold about ``_SLICE_BYTES`` (a longer text is a part of its own)."""
     sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64))
@@ -108,7 +115,7 @@ def crc32(ids: np.ndarray) -> int:
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids``: the tokens of each ``text`` and ``end_id``. A null text counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Encoder(tokenizer_path)
+        code = shared_encoder(tokenizer_path)
         for batch in batches:
             for part in slices(batch):
                 ids, bounds = code.encode(part.column("text"))
