@@ -23,7 +23,7 @@ from clickloom.llm.storage import broadcast_if_small, shared_folder, stored
 from clickloom.sources.tables import read_table
 
 _SLICE_BYTES = 2_000_000
-_KNOWN_PIECES = 500_000
+_KNOWN_PIECES = 1_000_000
 _SPACE = r"[\s\v\x{85}\p{Z}]"
 _WORD_END = r"(\p{L})([\n!-/:-@\[-`{-~])"
 #: Stands before a piece that has no space before it in the text.
