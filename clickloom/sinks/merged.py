@@ -86,8 +86,15 @@ class MergedTable:
         before = self.version(step)
         touched = {str(r[0]) for r in changes.select(self.bucket).distinct().collect()}
         touched |= {b for b in before.folders if also(int(b))}
+        return self._write(before, step, merge(self.read(before, touched), changes), touched)
+
+    def replace(self, step: int, rows: DataFrame, buckets: set[str]) -> Staged:
+        """Write ``rows`` as the whole content of ``buckets``, in which they all must lie; ``commit`` makes it count."""
+        return self._write(self.version(step), step, rows, buckets)
+
+    def _write(self, before: Version, step: int, rows: DataFrame, touched: set[str]) -> Staged:
         folder = f"data/{step:012d}-{uuid.uuid4().hex}"
-        merged = merge(self.read(before, touched), changes).select(*self.spark.createDataFrame([], self.schema).columns)
+        merged = rows.select(*self.spark.createDataFrame([], self.schema).columns)
         merged = merged.withColumn("bucket", self.bucket.cast("bigint"))
         # Spark splits large buckets and joins small ones, so that files get a good size.
         merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
