@@ -1,4 +1,4 @@
-"""Jobs about visits: sessions, the way to a purchase, products and taken-over accounts."""
+"""Jobs about visits: sessions, pages, searches, the way to a purchase, products and attacks on accounts."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.text import normalized_type
 from clickloom.functions.time import utc_date
+from clickloom.operators.graph import linked_groups
+from clickloom.operators.neighbors import with_neighbors
 from clickloom.operators.scan import Agg, running
 from clickloom.operators.sessions import GAP_MS, top_partners, with_session
 from clickloom.plans.orders import order_pay_matches
+from clickloom.session import checkpointed
 from clickloom.sinks.writers import output_folder
 from clickloom.sources.tables import one_per_seq, read_clicks, read_table
 
@@ -178,3 +181,101 @@ b AS (SELECT k."user", k.start_ms, bool_or(n.paid) AS paid FROM k JOIN v USING (
 SELECT CAST(make_timestamp(v.start_ms * 1000) AS DATE) AS day, count(*) AS sessions, count(v.shown) AS product_sessions,
        count(k.cart_ms) AS cart_sessions, count(b.paid) AS order_sessions, count(*) FILTER (WHERE b.paid) AS paid_sessions
 FROM v LEFT JOIN k USING ("user", start_ms) LEFT JOIN b USING ("user", start_ms) GROUP BY 1"""
+
+
+def with_next_click(clicks: DataFrame, payload: list[str], gap_ms: int = GAP_MS) -> DataFrame:
+    """``clicks`` plus ``next1``: ``ts_ms`` and ``payload`` of the user's next click, null if it comes after ``gap_ms``."""
+    after = with_neighbors(clicks, ["user"], ["ts_ms", "seq"], [1], ["ts_ms", *payload])
+    return after.withColumn("next1", F.when(F.col("next1.ts_ms") - F.col("ts_ms") <= gap_ms, F.col("next1")))
+
+
+def page_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of signed-in users from page to page within a visit (to null: the visit ends), and the time before them."""
+    page = F.regexp_replace(F.lower(F.substring_index("url", "?", 1)), r"/+\z", "")
+    clicks = read_clicks(spark, data_dir).where("user != 'anonymous'").select("user", "ts_ms", "seq", page.alias("page"))
+    # The median counts equal times, of which a visit's longest pause allows a bounded number.
+    moves = with_next_click(clicks, ["page"]).groupBy(F.col("page").alias("from_page"), F.col("next1.page").alias("to_page")).agg(
+        F.count("*").alias("moves"), F.median(F.col("next1.ts_ms") - F.col("ts_ms")).alias("median_ms"))
+    every = moves.groupBy("from_page").agg(F.sum("moves").alias("_all"))
+    return moves.join(every, "from_page").select(
+        "from_page", "to_page", "moves", (F.col("moves") / F.col("_all")).alias("share"), "median_ms")
+
+
+PAGE_FLOW_REPORT_SQL = _CLICKS_CTE + """, p AS (
+  SELECT "user", ts_ms, seq, rtrim(lower(split_part(url, '?', 1)), '/') AS page FROM c WHERE "user" != 'anonymous'),
+n AS (SELECT page, ts_ms, lead({'p': page, 't': ts_ms}) OVER (PARTITION BY "user" ORDER BY ts_ms, seq) AS nxt FROM p),
+v AS (SELECT page AS from_page, CASE WHEN nxt.t - ts_ms <= 1800000 THEN nxt.p END AS to_page,
+             CASE WHEN nxt.t - ts_ms <= 1800000 THEN nxt.t - ts_ms END AS ms FROM n)
+SELECT from_page, to_page, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS share, median(ms) AS median_ms
+FROM v GROUP BY 1, 2"""
+
+
+def search_term(url: Column | str) -> Column:
+    """The decoded term of a search page's url, trimmed and in lower case; null for other pages.
+
+    A term that is not well-formed percent-encoded UTF-8 stays as written.
+    """
+    url = F.col(url) if isinstance(url, str) else url
+    coded = F.substring_index(F.substr(url, F.lit(len("./search?q=") + 1)), "&", 1)
+    decoded = F.try_url_decode(coded)
+    # Decoding puts U+FFFD for bytes that are not UTF-8; a term may also hold that character itself.
+    replaced = F.regexp_count(decoded, F.lit("\uFFFD")) > F.regexp_count(coded, F.lit("(?i)\uFFFD|%EF%BF%BD"))
+    readable = decoded.isNotNull() & ~replaced & ~coded.rlike("%(?![0-9A-Fa-f]{2})")
+    return F.when(url.startswith("./search?q="), F.lower(F.trim(F.when(readable, decoded).otherwise(coded))))
+
+
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term of signed-in users: searches, searchers, and how many led to a product page or another term."""
+    clicks = read_clicks(spark, data_dir).where("user != 'anonymous'").select(
+        "user", "ts_ms", "seq", search_term("url").alias("term"), F.col("url").startswith("./prod").alias("product"))
+    searches = with_next_click(clicks, ["term", "product"]).where("term IS NOT NULL")
+    by_user = searches.groupBy("term", "user").agg(
+        F.count("*").alias("searches"), F.count_if("next1.product").alias("found"),
+        F.count_if(F.col("next1.term") != F.col("term")).alias("refined"))
+    return by_user.groupBy("term").agg(
+        F.sum("searches").alias("searches"), F.count("*").alias("searchers"),
+        F.sum("found").alias("found"), F.sum("refined").alias("refined"))
+
+
+def attack_campaigns(spark: SparkSession, data_dir: str, least_fails: int = 3) -> DataFrame:
+    """Sign-in attacks grouped by shared accounts and addresses, directly or through others.
+
+    An attack is a run of ``least_fails`` failures or more on one account from
+    one address, without a success between; a success after it is a breach.
+    """
+    kind = normalized_type("event_type")
+    events = one_per_seq(read_table(spark, data_dir, "login_events").where(
+        F.col("ip_address").isNotNull() & kind.isin("success", "fail")))
+    events = events.select("seq", "user_id", "ip_address", "ts_ms", (kind == "success").alias("success"))
+    pair = ["user_id", "ip_address"]
+    done = F.when(F.col("success"), 1).otherwise(0).cast("bigint")
+    runs = running(events, pair, ["ts_ms", "seq"], [Agg("run", "sum", done)], exclusive=True).fillna(0, ["run"])
+    failed_at = F.when(~F.col("success"), F.col("ts_ms"))
+    attacks = checkpointed(runs.groupBy(*pair, "run").agg(
+        F.count(failed_at).alias("fails"), F.min(failed_at).alias("first_ms"), F.max(failed_at).alias("last_ms"),
+        F.max("success").alias("breached")).where(F.col("fails") >= least_fails))
+    # Accounts and addresses may look alike.
+    account, address = F.concat(F.lit("account "), "user_id"), F.concat(F.lit("address "), "ip_address")
+    groups = linked_groups(attacks.select(account.alias("a"), address.alias("b")), "a", "b")
+    return attacks.withColumn("node", account).join(groups, "node").groupBy("root").agg(
+        F.min("user_id").alias("campaign"), F.count_distinct("user_id").alias("accounts"),
+        F.count_distinct("ip_address").alias("addresses"), F.count("*").alias("attacks"), F.sum("fails").alias("fails"),
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+        F.count_distinct(F.when(F.col("breached"), F.col("user_id"))).alias("breached")).drop("root")
+
+
+ATTACK_CAMPAIGNS_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT seq, user_id, ip_address, ts_ms, lower(trim(event_type)) AS t FROM login_events
+           WHERE ip_address IS NOT NULL AND lower(trim(event_type)) IN ('success', 'fail')),
+r AS (SELECT *, count(*) FILTER (WHERE t = 'success') OVER (PARTITION BY user_id, ip_address ORDER BY ts_ms, seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run FROM e),
+k AS (SELECT user_id, ip_address, run, count(*) FILTER (WHERE t = 'fail') AS fails, bool_or(t = 'success') AS breached,
+        min(ts_ms) FILTER (WHERE t = 'fail') AS first_ms, max(ts_ms) FILTER (WHERE t = 'fail') AS last_ms
+      FROM r GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE t = 'fail') >= 3),
+l AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM k a JOIN k b USING (ip_address)),
+g AS (SELECT DISTINCT a, a AS b FROM l UNION SELECT g.a, l.b FROM g JOIN l ON g.b = l.a),
+c AS (SELECT a AS user_id, min(b) AS campaign FROM g GROUP BY 1)
+SELECT campaign, count(DISTINCT user_id) AS accounts, count(DISTINCT ip_address) AS addresses, count(*) AS attacks,
+       CAST(sum(fails) AS BIGINT) AS fails, min(first_ms) AS first_ms, max(last_ms) AS last_ms,
+       count(DISTINCT user_id) FILTER (WHERE breached) AS breached
+FROM k JOIN c USING (user_id) GROUP BY campaign"""

@@ -180,15 +180,19 @@ FROM c GROUP BY ws"""
 
 
 def classify_feed(
-    spark: SparkSession, data_dir: str, size_ms: int, delay_ms: int, allowed_ms: int
+    spark: SparkSession, data_dir: str, size_ms: int, delay_ms: int, allowed_ms: int, slide_ms: int | None = None
 ) -> DataFrame:
     """Good feed rows with ``wm_ms`` (the watermark they see), their window and lateness status.
 
+    Windows that start every ``slide_ms`` overlap: then a row comes once for each that it lies in.
+
     Also carries ``_prior``, the greatest earlier event time, from which
     record highs (the rows that move the watermark) are read.
     """
     rows = running(_feed(spark, data_dir), [], ["seq"], [Agg("_prior", "max", F.col("ts_ms"))], exclusive=True)
-    ws = window_start_ms("ts_ms", size_ms)
+    ws = window_start_ms("ts_ms", slide_ms or size_ms)
+    if slide_ms:
+        ws = F.explode(F.sequence(ws - F.lit(size_ms - slide_ms), ws, F.lit(slide_ms)))
     return (
         rows.withColumn("wm_ms", F.col("_prior") - F.lit(delay_ms + 1))
         .withColumn("_ws", ws)
@@ -244,7 +248,8 @@ FROM k WHERE status = 'too_late'"""
 
 
 def allowed_lateness_url_count(
-    spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND, delay_ms: int = 2000, allowed_ms: int = 60_000
+    spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND, delay_ms: int = 2000, allowed_ms: int = 60_000,
+    slide_ms: int | None = None,
 ) -> DataFrame:
     """Views per url per window that fire once on time and again for every late row.
 
@@ -255,7 +260,7 @@ def allowed_lateness_url_count(
     """
     # Read by three branches below: stored once rather than re-parsed and re-scanned.
     c = checkpointed(
-        classify_feed(spark, data_dir, size_ms, delay_ms, allowed_ms).select(
+        classify_feed(spark, data_dir, size_ms, delay_ms, allowed_ms, slide_ms).select(
             "seq", "url", "ts_ms", "_ws", "status", "_prior"
         )
     )
@@ -263,7 +268,9 @@ def allowed_lateness_url_count(
         F.count(F.lit(1)).cast("bigint").alias("_on")
     )
     thresholds = on_time.select((F.col("_ws") + F.lit(size_ms + delay_ms)).alias("_t"))
-    fired = first_reaching(_highs(c), thresholds, "_t")
+    # Each row once: in the latest of its windows.
+    once = c.where(F.col("ts_ms") - F.col("_ws") < (slide_ms or size_ms))
+    fired = first_reaching(_highs(once), thresholds if slide_ms is None else thresholds.distinct(), "_t")
     on_rows = (
         on_time.withColumn("_t", F.col("_ws") + F.lit(size_ms + delay_ms))
         .join(fired, "_t", "left")
@@ -297,7 +304,8 @@ FROM l LEFT JOIN o ON l.url = o.url AND l.ws = o.ws"""
 
 
 def late_url_count_changelog(
-    spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND, delay_ms: int = 2000, allowed_ms: int = 60_000
+    spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND, delay_ms: int = 2000, allowed_ms: int = 60_000,
+    slide_ms: int | None = None,
 ) -> DataFrame:
     """The allowed-lateness url counts as a changelog of each window's result.
 
@@ -308,7 +316,7 @@ def late_url_count_changelog(
     count, so the replaced count is the new one minus one: the changes are a
     row-wise expansion of the firings, with no window over a hot url's rows.
     """
-    fires = allowed_lateness_url_count(spark, data_dir, size_ms, delay_ms, allowed_ms)
+    fires = allowed_lateness_url_count(spark, data_dir, size_ms, delay_ms, allowed_ms, slide_ms)
     first = (F.col("kind") == "on_time") | (F.col("cnt") == 1)
     ops = F.when(first, F.array(F.struct(F.lit("+I").alias("op"), F.col("cnt").alias("c")))).otherwise(
         F.array(
@@ -331,6 +339,17 @@ UNION ALL SELECT url, window_start, window_end, fire_seq, '+U', cnt FROM f WHERE
 )
 
 
+def sliding_url_count_changelog(spark: SparkSession, data_dir: str, slide_ms: int = 5 * SECOND) -> DataFrame:
+    """The same changelog for 10-second windows that start every ``slide_ms``."""
+    changes = late_url_count_changelog(spark, data_dir, slide_ms=slide_ms)
+    return changes.select("url", "window_start", "window_end", "op", "fire_seq", "cnt")
+
+
+SLIDING_URL_COUNT_CHANGELOG_SQL = "SELECT url, window_start, window_end, op, fire_seq, cnt FROM (" + LATE_URL_COUNT_CHANGELOG_SQL.replace(
+    "ts_ms - ((ts_ms % 10000) + 10000) % 10000 AS ws FROM m",
+    "ts_ms - ((ts_ms % 5000) + 5000) % 5000 - 5000 * k AS ws FROM m, range(2) AS windows(k)") + ")"
+
+
 def window_close_report(
     spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND, delay_ms: int = 5000
 ) -> DataFrame:

@@ -14,6 +14,9 @@ from clickloom.plans import feeds, layout, orders, running, sinks, sql, text, vi
 from tests.compare import assert_same
 
 CASES = {
+    "page_flow_report": (visits.page_flow_report, visits.PAGE_FLOW_REPORT_SQL),
+    "attack_campaigns": (visits.attack_campaigns, visits.ATTACK_CAMPAIGNS_SQL),
+    "sliding_url_count_changelog": (watermarks.sliding_url_count_changelog, watermarks.SLIDING_URL_COUNT_CHANGELOG_SQL),
     "user_sessions": (visits.user_sessions, visits.USER_SESSIONS_SQL),
     "product_conversion_report": (visits.product_conversion_report, visits.PRODUCT_CONVERSION_REPORT_SQL),
     "account_takeover_alerts": (visits.account_takeover_alerts, visits.ACCOUNT_TAKEOVER_ALERTS_SQL),
