@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.operators import layout as shards
 from clickloom.operators import sketches
 from clickloom.plans import layout, sinks, windows
 
@@ -55,6 +56,16 @@ def test_partition_by_parity_keeps_shards_together(spark, sf01):
     assert all(r["shard"] == r["seq"] % 2 == r["pid"] for r in rows)
 
 
+def test_large_shards_get_several_partitions(spark, monkeypatch):
+    monkeypatch.setattr(shards, "ROWS_PER_PARTITION", 1000)
+    df = spark.range(10_000).select(F.col("id").alias("seq"), F.when(F.col("id") % 3 > 0, "busy").alias("user"))
+    for laid in (shards.partition_custom(df, F.col("seq"), 2),):
+        rows = _shards(laid)
+        assert sorted(r["seq"] for r in rows) == list(range(10_000))
+        assert max(Counter(r["pid"] for r in rows).values()) < 1300
+        assert len({(r["pid"], r["shard"]) for r in rows}) == len({r["pid"] for r in rows})
+
+
 def test_replicate(spark, sf01, pv_count):
     df = layout.replicate_to_shards(spark, sf01, 4)
     assert df.count() == 4 * pv_count
