@@ -59,7 +59,8 @@ def test_partition_by_parity_keeps_shards_together(spark, sf01):
 def test_large_shards_get_several_partitions(spark, monkeypatch):
     monkeypatch.setattr(shards, "ROWS_PER_PARTITION", 1000)
     df = spark.range(10_000).select(F.col("id").alias("seq"), F.when(F.col("id") % 3 > 0, "busy").alias("user"))
-    for laid in (shards.partition_by_key(df, "user", 4), shards.partition_custom(df, F.col("seq"), 2),):
+    for laid in (shards.partition_by_key(df, "user", 4), shards.partition_custom(df, F.col("seq"), 2),
+                 shards.partition_even(df, 2)):
         rows = _shards(laid)
         assert sorted(r["seq"] for r in rows) == list(range(10_000))
         assert max(Counter(r["pid"] for r in rows).values()) < 1300
