@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.time import ms_to_ts, sliding_starts_ms, window_start_ms
+from clickloom.functions.time import DAY, ms_to_ts, sliding_starts_ms, window_start_ms
 
 
 def with_window(
@@ -67,9 +67,12 @@ def window_pv_uv(
 ) -> DataFrame:
     """Per window: ``pv`` rows, ``uv`` distinct users (exact) and ``pv_per_uv``.
 
-    Distinct users are found by grouping on ``(pane, user)`` first, which is
-    a partial aggregation; the pane rows then fan out to the windows and are
-    grouped again on ``(window, user)`` and finally on the window.
+    Clicks are first counted per pane (as long as the slide) and user. A window
+    counts a user in the first of its panes that has the user. So each pane
+    only needs to know how many of its windows meet a user there first, which
+    the user's pane before tells, and no row per user fans out to the windows.
+    To find the pane before, a user's panes are looked at day by day, those near
+    the end of a day on the next one too.
     """
     pane_ms = slide_ms or size_ms
     per_user = (
@@ -77,17 +80,24 @@ def window_pv_uv(
         .groupBy("_pane", user_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    if pane_ms != size_ms:
-        per_user = (
-            with_window(per_user, "_pane", size_ms, slide_ms)
-            .groupBy("_ws", user_col)
-            .agg(F.sum("_c").alias("_c"))
+    if pane_ms == size_ms:
+        out = per_user.groupBy(F.col("_pane").alias("_ws")).agg(
+            F.sum("_c").cast("bigint").alias("pv"), F.count(F.lit(1)).cast("bigint").alias("uv")
         )
     else:
-        per_user = per_user.withColumnRenamed("_pane", "_ws")
-    out = per_user.groupBy("_ws").agg(
-        F.sum("_c").cast("bigint").alias("pv"), F.count(F.lit(1)).cast("bigint").alias("uv")
-    )
+        day, last_day = F.floor(F.col("_pane") / DAY), F.floor((F.col("_pane") + size_ms - 1) / DAY)
+        by_day = per_user.withColumn("_day", F.explode(F.sequence(day, last_day)))
+        before = F.lag("_pane").over(Window.partitionBy(user_col, "_day").orderBy("_pane"))
+        panes = (
+            by_day.withColumn("_new_ms", F.least(F.col("_pane") - before, F.lit(size_ms)))
+            .where(F.col("_day") == day)
+            .groupBy("_pane", F.coalesce("_new_ms", F.lit(size_ms)).alias("_new_ms"))
+            .agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_users"))
+        )
+        is_first = F.col("_pane") - F.col("_ws") < F.col("_new_ms")
+        out = with_window(panes, "_pane", size_ms, slide_ms).groupBy("_ws").agg(
+            F.sum("_c").cast("bigint").alias("pv"), F.sum(F.when(is_first, F.col("_users"))).cast("bigint").alias("uv")
+        )
     return out.select(
         *bounds("_ws", size_ms),
         "pv",
