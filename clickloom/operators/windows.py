@@ -127,9 +127,9 @@ def early_firing_count(
 
     Ticks of a window are ``start + k * tick_ms`` below ``end`` plus
     ``end - 1``. Each row is counted once, at the index of the first tick at
-    or after it (a partial aggregation); only those per-tick counts, at most
-    ``size/tick + 1`` per key and window, fan out to the later ticks and are
-    summed, so no raw row is copied per tick.
+    or after it (a partial aggregation). Those counts are added up along each
+    window, at most ``size/tick + 1`` of them, and each sum is repeated up to
+    the next tick that adds to it, so nothing is shuffled or summed per output row.
     """
     n_ticks = -(-size_ms // tick_ms)
     offsets = [k * tick_ms for k in range(n_ticks) if k * tick_ms < size_ms - 1] + [size_ms - 1]
@@ -145,8 +145,12 @@ def early_firing_count(
         .groupBy(key, "_ws", "_t")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    fanned = per_tick.withColumn("_k", F.explode(F.sequence(F.col("_t"), F.lit(last))))
-    totals = fanned.groupBy(key, "_ws", "_k").agg(F.sum("_c").cast("bigint").alias("cnt"))
+    in_window = Window.partitionBy(key, "_ws").orderBy("_t")
+    totals = per_tick.select(
+        key, "_ws", "_t",
+        F.sum("_c").over(in_window).cast("bigint").alias("cnt"),
+        F.lead("_t", 1, last + 1).over(in_window).alias("_next"),
+    ).withColumn("_k", F.explode(F.sequence("_t", F.col("_next") - 1)))
     offs = F.array(*[F.lit(o).cast("bigint") for o in offsets])
     return totals.select(
         key,
