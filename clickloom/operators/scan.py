@@ -41,7 +41,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.session import checkpointed
+from clickloom.session import stored
 
 ROWS_PER_BUCKET_CONF = "clickloom.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -85,7 +85,7 @@ def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
 def with_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], rpb: int) -> tuple[DataFrame, bool]:
     """Add the bucket ``_b`` of each row if a key has more than ``rpb`` rows; returns whether it was added.
 
-    The result is checkpointed to the shared folder: a row's bucket is the
+    The result is stored as Parquet in the shared folder: a row's bucket is the
     number of the range it was dealt to, which must not change when a lost
     executor makes Spark repeat a task.
     """
@@ -94,7 +94,7 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], rpb:
         return df, False
     ranges = min(math.ceil(total / rpb), MAX_RANGES)
     dealt = df.repartitionByRange(ranges, *keys, *order)
-    return checkpointed(dealt.withColumn("_b", F.spark_partition_id())), True
+    return stored(dealt.withColumn("_b", F.spark_partition_id()), "buckets"), True
 
 
 def running(
@@ -125,7 +125,7 @@ def running(
     otherwise remove copies first with ``dropDuplicates``, whose partial
     aggregation collapses them before the shuffle.
 
-    When a key is split, the bucketed input is checkpointed to the shared
+    When a key is split, the bucketed input is stored as Parquet in the shared
     checkpoint folder: the bucket totals and the final window both read it,
     so the upstream plan runs once and a lost executor does not replay it.
     """

@@ -2,27 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import MINUTE
-from clickloom.operators.scan import Agg, running
+from clickloom.operators.scan import rows_per_bucket, with_buckets
 from clickloom.session import checkpointed
 
 GAP_MS = 30 * MINUTE
 
 
-def with_session(clicks: DataFrame, gap_ms: int = GAP_MS, **kw) -> DataFrame:
+def _session_start(before: Column, gap_ms: int) -> Column:
+    return F.when(before.isNull() | (F.col("ts_ms") - before > gap_ms), F.col("ts_ms"))
+
+
+def _carried(rows: DataFrame, gap_ms: int) -> DataFrame:
+    """``(user, _b, _last, _start)``: where a bucket goes on with a user, the time of the click before and its session.
+
+    A border between buckets splits one user at most, so this is a small table.
+    """
+    by_user = Window.partitionBy("user").orderBy("_b")
+    ends = rows.groupBy("user", "_b").agg(F.max("ts_ms").alias("_end")).select(
+        "user", "_b", F.lag("_end").over(by_user).alias("_last"), F.lead("_b").over(by_user).alias("_next"))
+    split = checkpointed(ends.where("_last IS NOT NULL OR _next IS NOT NULL").drop("_next"))
+    before = F.coalesce(F.lag("ts_ms").over(Window.partitionBy("user", "_b").orderBy("ts_ms")), "_last")
+    starts = rows.select("user", "_b", "ts_ms").join(F.broadcast(split), ["user", "_b"]).select(
+        "user", "_b", _session_start(before, gap_ms).alias("_at")).groupBy("user", "_b").agg(F.max("_at").alias("_at"))
+    earlier = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    return checkpointed(split.join(starts, ["user", "_b"]).select(
+        "user", "_b", "_last", F.max("_at").over(earlier).alias("_start")).where("_last IS NOT NULL"))
+
+
+def with_session(clicks: DataFrame, gap_ms: int = GAP_MS, rows_per_bucket_override: int | None = None) -> DataFrame:
     """``clicks`` plus ``session_ms``, the time of the first click of the click's session.
 
     A session ends where the user's next click comes more than ``gap_ms`` later.
-    Both steps are running maxima over ``(ts_ms, seq)``, so a user with very
-    many clicks is dealt to several tasks.
+    A user with very many clicks is dealt to several buckets, each of which is
+    told how the one before it ended, so all clicks are shuffled by user once.
     """
     order = ["ts_ms", "seq"]
-    before = running(clicks, ["user"], order, [Agg("_before", "max", F.col("ts_ms"))], exclusive=True, **kw)
-    starts = F.when(F.col("_before").isNull() | (F.col("ts_ms") - F.col("_before") > gap_ms), F.col("ts_ms"))
-    return running(before, ["user"], order, [Agg("session_ms", "max", starts)], **kw).drop("_before")
+    rows, split = with_buckets(clicks, ["user"], order, rows_per_bucket(clicks, rows_per_bucket_override))
+    if split:
+        keys = ["user", "_b"]
+        rows = rows.join(F.broadcast(_carried(rows, gap_ms)), keys, "left")
+    else:
+        keys = ["user"]
+        rows = rows.withColumns({"_last": F.lit(None).cast("bigint"), "_start": F.lit(None).cast("bigint")})
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    timed = rows.withColumn("_before", F.coalesce(F.lag("ts_ms").over(in_order), "_last"))
+    start = F.max(_session_start(F.col("_before"), gap_ms)).over(so_far)
+    return timed.select(*clicks.columns, F.coalesce(start, "_start").alias("session_ms"))
 
 
 def top_partners(views: DataFrame, group: list[str], item: str, n: int, large: int = 300) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from clickloom.operators.sessions import top_partners
+from clickloom.operators.sessions import top_partners, with_session
 
 
 @pytest.mark.parametrize("large", [2, 6, 300])
@@ -24,3 +24,21 @@ def test_top_partners_equal_counts_of_every_pair(spark, large):
         for rank, (b, n) in enumerate(sorted(others.items(), key=lambda o: (-o[1], o[0]))[:3], 1)}
     views = spark.createDataFrame(rows, "user string, visit bigint, product string")
     assert {tuple(r) for r in top_partners(views, ["user", "visit"], "product", 3, large).collect()} == want
+
+
+def test_sessions_of_busy_users_go_on_from_bucket_to_bucket(spark):
+    rng = random.Random(9)
+    rows, want = [], {}
+    for user, n, pause in [("busy", 900, 3), ("one long visit", 500, 1), ("rare", 5, 20), ("often", 300, 9)]:
+        at = start = 0
+        for k in range(n):
+            step = rng.randint(0, pause)
+            at, start = at + step, at + step if step > 2 or k == 0 else start
+            rows.append((user, at, len(rows)))
+            want[len(rows) - 1] = start
+    clicks = spark.createDataFrame(rng.sample(rows, len(rows)), "user string, ts_ms bigint, seq bigint")
+    for size in (40, 250, 10_000):
+        found = with_session(clicks, 2, rows_per_bucket_override=size)
+        assert {r["seq"]: r["session_ms"] for r in found.collect()} == want
+        # All clicks are sorted by user once, and not again to find where sessions start.
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") <= 2
