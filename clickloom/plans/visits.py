@@ -12,9 +12,9 @@ from clickloom.operators.neighbors import with_neighbors
 from clickloom.operators.scan import Agg, running
 from clickloom.operators.sessions import GAP_MS, top_partners, with_session
 from clickloom.plans.orders import order_pay_matches
-from clickloom.session import checkpointed
+from clickloom.session import checkpointed, stored
 from clickloom.sinks.writers import output_folder
-from clickloom.sources.tables import one_per_seq, read_clicks, read_table
+from clickloom.sources.tables import one_per_seq, read_clicks, read_clicks_with_copies, read_table
 
 # DuckDB: clicks, and the session of each.
 _CLICKS_CTE = """
@@ -151,12 +151,16 @@ def daily_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Visits of a user lie further apart than an order may follow one, so an
     order belongs to the user's last visit before it or to none.
     """
-    clicks = with_session(read_clicks(spark, data_dir).select("user", "ts_ms", "seq", "url"))
-    shown = F.when(F.col("url").startswith("./prod"), 1)
-    seen = running(clicks, ["user", "session_ms"], ["ts_ms", "seq"], [Agg("_shown", "max", shown)])
-    visits = seen.groupBy("user", "session_ms").agg(
-        F.max("ts_ms").alias("end_ms"), F.max("_shown").isNotNull().alias("product"),
-        F.min(F.when(F.col("url").startswith("./cart") & F.col("_shown").isNotNull(), F.col("ts_ms"))).alias("cart_ms"))
+    page = F.when(F.col("url").startswith("./prod"), "product").when(F.col("url").startswith("./cart"), "cart")
+    clicks = one_per_seq(read_clicks_with_copies(spark, data_dir).select("user", "ts_ms", "seq", page.alias("page")))
+    visit, place = ["user", "session_ms"], F.struct("ts_ms", "seq")
+    clicks = stored(with_session(clicks), "visit-clicks")
+    shown = clicks.groupBy(*visit).agg(
+        F.max("ts_ms").alias("end_ms"), F.min(F.when(F.col("page") == "product", place)).alias("_shown"))
+    carts = clicks.where("page = 'cart'").join(shown.where("_shown IS NOT NULL"), visit).where(
+        place > F.col("_shown")).groupBy(*visit).agg(F.min("ts_ms").alias("cart_ms"))
+    visits = stored(shown.join(carts, visit, "left").select(
+        *visit, "end_ms", F.col("_shown").isNotNull().alias("product"), "cart_ms"), "visits")
     created = order_creations(spark, data_dir).select("user", "ts_ms", "paid", F.lit(1).alias("kind"))
     merged = visits.where("cart_ms IS NOT NULL").select(
         "user", F.col("session_ms").alias("ts_ms"), F.lit(0).alias("kind"), "session_ms", "cart_ms", "end_ms"
