@@ -130,8 +130,9 @@ FROM r JOIN f USING (user_id, run) WHERE r.t = 'success'
 
 def also_viewed_products(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Per product, the ``n`` others that most visits of signed-in users view too."""
-    clicks = read_clicks(spark, data_dir).where("user != 'anonymous'").select("user", "ts_ms", "seq", "url")
-    views = with_session(clicks).withColumn("product", product_of("url")).where("product IS NOT NULL")
+    clicks = one_per_seq(read_clicks_with_copies(spark, data_dir).where("user != 'anonymous'").select(
+        "user", "ts_ms", "seq", product_of("url").alias("product")))
+    views = with_session(clicks).where("product IS NOT NULL")
     best = top_partners(views, ["user", "session_ms"], "product", n)
     return best.select("product", "rank_no", F.col("other").alias("other_product"), F.col("shared").alias("sessions"))
 
