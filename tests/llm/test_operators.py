@@ -9,6 +9,7 @@ import random
 import re
 import zipfile
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -17,6 +18,7 @@ import corpus_pipeline
 from clickloom.llm import archives, fingerprints, mixing, neardup, packing, passages, quality, suffixtree, tokens
 from clickloom.llm.chat import escape, format_conversations, parse, unescape
 from clickloom.llm.graph import components
+from clickloom.session import checkpoint_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, block string, size string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -257,6 +259,25 @@ def test_suffix_tree_keeps_rare_contexts_of_a_large_corpus(spark):
     assert held.train_tokens > 6_400_000 and held.score > 0.2 * held.base_score
 
 
+def test_suffix_tree_removes_its_tables_of_grams(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    docs = spark.createDataFrame([(i, own_text(i // 2)) for i in range(20)], "doc_id bigint, text string")
+    assert suffixtree.score_documents(docs, docs.doc_id == 3).count() == 20
+    left = [f for f in set(folder.iterdir()) - before if any(f.glob("*.parquet"))]
+    assert sum(spark.read.parquet(str(f)).count() for f in left) <= 20 * len(left)
+
+
+def test_suffix_tree_counts_exactly_the_repeated_grams(spark):
+    texts = ["a b c d", "x a b c", "b c d", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = suffixtree.count_words(docs).where("n > 1")
+    pairs = suffixtree.repeated_grams(docs, 2, suffixtree.GramFilter(words))
+    assert sorted(r.n for r in pairs.collect()) == [2, 2, 2, 3]  # a b, c d, d and end, b c
+    triples = suffixtree.repeated_grams(docs, 3, suffixtree.GramFilter(pairs))
+    assert sorted(r.n for r in triples.collect()) == [2, 2, 2]  # a b c, b c d, c d and end
+
+
 def test_empty_tables(docs, tokenizer):
     none = docs.limit(0)
     for result in (neardup.keep_one_of_each(none), passages.remove_repeats(none), mixing.mix(none), quality.keep_good(none),
