@@ -251,7 +251,8 @@ def attack_campaigns(spark: SparkSession, data_dir: str, least_fails: int = 3) -
     kind = normalized_type("event_type")
     events = one_per_seq(read_table(spark, data_dir, "login_events").where(
         F.col("ip_address").isNotNull() & kind.isin("success", "fail")))
-    events = events.select("seq", "user_id", "ip_address", "ts_ms", (kind == "success").alias("success"))
+    # Read twice below: to find the busiest pair, and for the runs.
+    events = stored(events.select("seq", "user_id", "ip_address", "ts_ms", (kind == "success").alias("success")), "sign-ins")
     pair = ["user_id", "ip_address"]
     done = F.when(F.col("success"), 1).otherwise(0).cast("bigint")
     runs = running(events, pair, ["ts_ms", "seq"], [Agg("run", "sum", done)], exclusive=True).fillna(0, ["run"])

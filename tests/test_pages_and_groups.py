@@ -9,8 +9,10 @@ from urllib.parse import unquote_to_bytes
 import pandas as pd
 import pytest
 
+from clickloom.operators import graph
 from clickloom.operators.graph import linked_groups
 from clickloom.plans import visits
+from clickloom.session import checkpointed
 
 
 def decode(coded):
@@ -55,3 +57,19 @@ def test_groups_of_a_chain_a_star_and_a_pair(spark):
         members.setdefault(root, set()).add(node)
     assert sorted(members.values(), key=min) == [set(range(61)), set(range(100, 151)), {300, 301}]
     assert linked_groups(spark.createDataFrame([], "x bigint, y bigint"), "x", "y").count() == 0
+
+
+def test_finished_groups_are_not_written_again(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        df = checkpointed(df)
+        written.append(df.count())
+        return df
+
+    monkeypatch.setattr(graph, "checkpointed", counted)
+    links = [(i, i + 1) for i in range(40)] + [(1000 + 2 * i, 1001 + 2 * i) for i in range(500)]
+    groups = linked_groups(spark.createDataFrame(links, "x bigint, y bigint"), "x", "y")
+    assert groups.count() == 1041 and groups.select("root").distinct().count() == 501
+    # The links, one row per node, and little for the rounds that only the chain needs.
+    assert sum(written) < 540 + 1041 + 300
