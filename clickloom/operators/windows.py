@@ -120,36 +120,44 @@ def window_distinct(
     return out.select(*keys, *bounds("_ws", size_ms), name)
 
 
-def early_firing_count(
-    df: DataFrame, key: str, ts_col: str, size_ms: int, tick_ms: int
-) -> DataFrame:
-    """Cumulative count of each key's open window at every tick, without purging.
+def _tick_offsets(size_ms: int, tick_ms: int) -> list[int]:
+    """Ticks of a window, from its start: every ``tick_ms`` below its end, and its last millisecond."""
+    return [*range(0, size_ms - 1, tick_ms), size_ms - 1]
 
-    Ticks of a window are ``start + k * tick_ms`` below ``end`` plus
-    ``end - 1``. Each row is counted once, at the index of the first tick at
-    or after it (a partial aggregation). Those counts are added up along each
-    window, at most ``size/tick + 1`` of them, and each sum is repeated up to
-    the next tick that adds to it, so nothing is shuffled or summed per output row.
+
+def clicks_per_tick(df: DataFrame, key: str, ts_col: str, size_ms: int, tick_ms: int) -> DataFrame:
+    """``(key, _ws, _t, _c)``: rows per key and window, at the index of the first tick at or after them.
+
+    Counts of the same key, window and tick may be added up, also over parts of the input.
     """
-    n_ticks = -(-size_ms // tick_ms)
-    offsets = [k * tick_ms for k in range(n_ticks) if k * tick_ms < size_ms - 1] + [size_ms - 1]
+    offsets = _tick_offsets(size_ms, tick_ms)
     last = len(offsets) - 1
     d = F.col(ts_col) - F.col("_ws")
     # Index of the first tick offset >= d; offsets are sorted ascending.
     first_tick = F.lit(last)
     for i in range(last - 1, -1, -1):
         first_tick = F.when(d <= F.lit(offsets[i]), F.lit(i)).otherwise(first_tick)
-    per_tick = (
+    return (
         with_window(df, ts_col, size_ms)
         .withColumn("_t", first_tick)
         .groupBy(key, "_ws", "_t")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+
+
+def counts_at_ticks(per_tick: DataFrame, key: str, size_ms: int, tick_ms: int) -> DataFrame:
+    """The cumulative count of each window of ``clicks_per_tick`` at each of its ticks.
+
+    A window has at most ``size/tick + 1`` counts. They are added up along the
+    window, and each sum is repeated up to the next tick that adds to it, so
+    nothing is shuffled or summed per output row.
+    """
+    offsets = _tick_offsets(size_ms, tick_ms)
     in_window = Window.partitionBy(key, "_ws").orderBy("_t")
     totals = per_tick.select(
         key, "_ws", "_t",
         F.sum("_c").over(in_window).cast("bigint").alias("cnt"),
-        F.lead("_t", 1, last + 1).over(in_window).alias("_next"),
+        F.lead("_t", 1, len(offsets)).over(in_window).alias("_next"),
     ).withColumn("_k", F.explode(F.sequence("_t", F.col("_next") - 1)))
     offs = F.array(*[F.lit(o).cast("bigint") for o in offsets])
     return totals.select(
@@ -160,6 +168,17 @@ def early_firing_count(
     )
 
 
+def early_firing_count(
+    df: DataFrame, key: str, ts_col: str, size_ms: int, tick_ms: int
+) -> DataFrame:
+    """Cumulative count of each key's open window at every tick, without purging.
+
+    Ticks of a window are ``start + k * tick_ms`` below ``end`` plus
+    ``end - 1``. Each row is counted once, at the first tick at or after it.
+    """
+    return counts_at_ticks(clicks_per_tick(df, key, ts_col, size_ms, tick_ms), key, size_ms, tick_ms)
+
+
 def top_n(
     df: DataFrame,
     partition_cols: Sequence[str],

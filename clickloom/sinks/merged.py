@@ -35,12 +35,17 @@ class Version:
 class MergedTable:
     """The table under ``path`` with the columns of ``schema`` (null: as stored, to read only), dealt to buckets by ``bucket``, a whole number.
 
+    ``shown`` turns the stored rows into what ``read`` gives, for tables that store less than they show.
+
     Files that a later step replaced stay for one more step, for readers that
     still use them. Then they are removed if this object wrote them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None, bucket: Column) -> None:
-        self.spark, self.path, self.schema, self.bucket = spark, path.rstrip("/"), schema, bucket
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None, bucket: Column,
+        shown: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.spark, self.path, self.schema, self.bucket, self.shown = spark, path.rstrip("/"), schema, bucket, shown
         self._made: set[str] = set()
         self._replaced: set[str] = set()
         self._jvm = spark._jvm
@@ -68,6 +73,10 @@ class MergedTable:
 
     def read(self, version: Version | None = None, buckets: set[str] | None = None) -> DataFrame:
         """The rows of a version (by default the latest), or of some of its buckets."""
+        return self.shown(self.stored(version, buckets))
+
+    def stored(self, version: Version | None = None, buckets: set[str] | None = None) -> DataFrame:
+        """The same rows as the files hold them, which is how steps merge them."""
         folders = (version or self.version()).folders
         paths = [f"{self.path}/{folder}" for b, folder in sorted(folders.items()) if buckets is None or b in buckets]
         if not paths:
@@ -86,7 +95,7 @@ class MergedTable:
         before = self.version(step)
         touched = {str(r[0]) for r in changes.select(self.bucket).distinct().collect()}
         touched |= {b for b in before.folders if also(int(b))}
-        return self._write(before, step, merge(self.read(before, touched), changes), touched)
+        return self._write(before, step, merge(self.stored(before, touched), changes), touched)
 
     def replace(self, step: int, rows: DataFrame, buckets: set[str]) -> Staged:
         """Write ``rows`` as the whole content of ``buckets``, in which they all must lie; ``commit`` makes it count."""

@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.time import HOUR, SECOND, ts_to_ms
+from clickloom.functions.time import HOUR, SECOND
 from clickloom.operators.aggregates import as_changelog
 from clickloom.operators.scan import Agg, running
 from clickloom.operators.timers import rearmed_report
-from clickloom.operators.windows import early_firing_count
+from clickloom.operators.windows import clicks_per_tick, counts_at_ticks
 from clickloom.sinks.merged import MergedTable, Staged, add_up, key_bucket
 from clickloom.sources.tables import one_per_seq, read_table_stream
 from clickloom.streaming.common import start_batches, write_batch
 
 USER_COUNTS = "user string, cnt bigint"
-EARLY_COUNTS = "user string, window_start timestamp, window_end timestamp, tick_ms bigint, cnt bigint"
+EARLY_COUNTS = "user string, _ws bigint, _t int, _c bigint"
 REPORTS = "user string, fire_ts_ms bigint, since_last bigint, cnt bigint"
 TIMERS = "user string, ts_ms bigint, fired_in bigint"
 
@@ -36,9 +36,13 @@ def user_counts(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, USER_COUNTS, key_bucket("user"))
 
 
-def early_counts(spark: SparkSession, path: str) -> MergedTable:
-    """Clicks per user, window and tick; late clicks rewrite the hour they belong to."""
-    return MergedTable(spark, path, EARLY_COUNTS, F.floor(ts_to_ms("window_start") / HOUR))
+def early_counts(spark: SparkSession, path: str, size_ms: int = 10 * SECOND, tick_ms: int = SECOND) -> MergedTable:
+    """Clicks so far per user, window and tick, of windows as the stream was given; late clicks rewrite the hour they belong to.
+
+    Only the clicks that each tick adds are stored and merged. Readers get the sums at all ticks.
+    """
+    return MergedTable(spark, path, EARLY_COUNTS, F.floor(F.col("_ws") / HOUR),
+                       lambda rows: counts_at_ticks(rows, "user", size_ms, tick_ms))
 
 
 def reports(spark: SparkSession, path: str) -> MergedTable:
@@ -75,7 +79,9 @@ def _merge_batches(
 
 
 def _clicks(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("user").isNotNull() & F.col("url").isNotNull() & F.col("ts_ms").isNotNull())
+    """Usable clicks, without the columns that no job here needs to shuffle or keep."""
+    usable = F.col("user").isNotNull() & F.col("url").isNotNull() & F.col("ts_ms").isNotNull()
+    return rows.where(usable).select("seq", "user", "ts_ms")
 
 
 def upsert_user_click_counts(
@@ -124,13 +130,12 @@ def early_firing_stream(
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Publish each user's growing count in the open window at every tick; late clicks raise counts already published."""
-    table = early_counts(spark, table_path)
+    table = early_counts(spark, table_path, size_ms, tick_ms)
 
     def stage(new: DataFrame, batch_id: int, marks: dict) -> tuple[Staged, dict]:
-        counts = early_firing_count(_clicks(new), "user", "ts_ms", size_ms, tick_ms)
-        return table.stage(batch_id, counts, add_up(["user", "window_start", "window_end", "tick_ms"])), {}
+        return table.stage(batch_id, clicks_per_tick(new, "user", "ts_ms", size_ms, tick_ms), add_up(["user", "_ws", "_t"], "_c")), {}
 
-    rows = read_table_stream(spark, source, "page_views", max_files_per_trigger)
+    rows = _clicks(read_table_stream(spark, source, "page_views", max_files_per_trigger))
     return _merge_batches(rows, table, checkpoint, trigger, stage)
 
 
@@ -168,10 +173,9 @@ def periodic_pv_stream(
     table = reports(spark, table_path)
 
     def stage(new: DataFrame, batch_id: int, marks: dict) -> tuple[Staged, dict]:
-        clicks = _clicks(new).select("user", "seq", "ts_ms")
-        return table.stage(batch_id, clicks, merge_reports(period_ms)), {}
+        return table.stage(batch_id, new, merge_reports(period_ms)), {}
 
-    rows = read_table_stream(spark, source, "page_views", max_files_per_trigger)
+    rows = _clicks(read_table_stream(spark, source, "page_views", max_files_per_trigger))
     return _merge_batches(rows, table, checkpoint, trigger, stage)
 
 

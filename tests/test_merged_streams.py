@@ -121,3 +121,11 @@ def test_topic_reader_without_progress_starts_at_the_end(spark, tmp_path):
         values().writeStream.option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).format(
             "parquet").start(f"{tmp_path}/values").awaitTermination()
     assert rows(spark.read.schema("value string").parquet(f"{tmp_path}/values")) == {("0/1",): 1, ("2/0",): 1, ("1/9",): 1}
+
+
+def test_early_counts_store_no_row_per_tick(spark, tmp_path):
+    clicks = [(i, f"u{i}", "/", 10_000 * i, None) for i in range(20)]
+    spark.createDataFrame(clicks, "seq bigint, user string, url string, ts_ms bigint, arrival_ts timestamp").write.parquet(f"{tmp_path}/source")
+    merged.early_firing_stream(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/ck").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/table/data/*").count() == 20
+    assert merged.early_counts(spark, f"{tmp_path}/table").read().count() == 20 * 11
