@@ -72,11 +72,12 @@ def running_max_by(
     best = F.struct(
         F.col(field).alias("_f"),
         (-F.col(order_col)).alias("_neg"),
-        *[F.col(c).alias(f"_p_{c}") for c in payload],
+        *[F.col(c).alias(f"_p_{c}") for c in payload if c not in (field, order_col)],
     )
     out = running(df, keys, [order_col], [Agg("_best", "max", best)], **kw)
+    known = {order_col: -F.col("_best._neg"), field: F.col("_best._f")}
     return out.select(
-        *df.columns, *[F.col(f"_best._p_{c}").alias(f"best_{c}") for c in payload]
+        *df.columns, *[known.get(c, F.col(f"_best._p_{c}")).alias(f"best_{c}") for c in payload]
     )
 
 

@@ -11,13 +11,13 @@ of, or the whole, table.
 
 ``running`` keeps the same result but never needs a whole key in one task:
 
-1. One aggregation finds the number of rows and the size of the largest key.
-   If that is at most ``rows_per_bucket``, the plan is the plain window.
-2. Otherwise all rows are dealt into ranges of ``(keys, order)`` that hold
-   about ``rows_per_bucket`` rows each. The borders come from a sample of the
-   rows, over every order column, so bursts, outliers and equal first order
-   values are split as evenly as anything else. The number of a row's range
-   is its bucket ``_b``. Most keys lie in one bucket, a hot key in many.
+1. One aggregation finds the keys with more than ``rows_per_bucket`` rows.
+   If there are none, the plan is the plain window.
+2. Otherwise the rows of those keys are dealt into ranges of ``(keys, order)``
+   that hold about ``rows_per_bucket`` rows each. The borders come from a
+   sample of the rows, over every order column, so bursts, outliers and equal
+   first order values are split as evenly as anything else. The number of a
+   row's range is its bucket ``_b``. All other keys stay whole, in bucket -1.
 3. Per ``(key, _b)`` the bucket totals are aggregated (partial aggregation
    before the shuffle) and turned into "carry" totals of all earlier
    buckets by a window over the small bucket table.
@@ -41,7 +41,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.session import stored
+from clickloom.session import checkpointed, stored
 
 ROWS_PER_BUCKET_CONF = "clickloom.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -85,16 +85,28 @@ def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
 def with_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], rpb: int) -> tuple[DataFrame, bool]:
     """Add the bucket ``_b`` of each row if a key has more than ``rpb`` rows; returns whether it was added.
 
-    The result is stored as Parquet in the shared folder: a row's bucket is the
+    Only the rows of such keys are dealt to ranges; the others get bucket -1.
+    The ranges are stored as Parquet in the shared folder: a row's bucket is the
     number of the range it was dealt to, which must not change when a lost
     executor makes Spark repeat a task.
     """
-    largest, total = key_sizes(df, keys)
-    if largest <= rpb:
+    def dealt(rows: DataFrame, total: int) -> DataFrame:
+        ranges = min(math.ceil(total / rpb), MAX_RANGES)
+        return stored(rows.repartitionByRange(ranges, *keys, *order).withColumn("_b", F.spark_partition_id()), "buckets")
+
+    if not keys:
+        total = df.count()
+        return (dealt(df, total), True) if total > rpb else (df, False)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rpb)
+    large = checkpointed(sizes.toDF(*[f"_large{i}" for i in range(len(keys))], "_n"))
+    total = large.agg(F.sum("_n")).first()[0]
+    if total is None:
         return df, False
-    ranges = min(math.ceil(total / rpb), MAX_RANGES)
-    dealt = df.repartitionByRange(ranges, *keys, *order)
-    return stored(dealt.withColumn("_b", F.spark_partition_id()), "buckets"), True
+    # Read for the ranges and for the other keys, so that the steps before run once.
+    rows, large = stored(df, "rows"), F.broadcast(large.drop("_n"))
+    is_large = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_large{i}")) for i, k in enumerate(keys)])
+    others = rows.join(large, is_large, "left_anti").withColumn("_b", F.lit(-1))
+    return others.unionByName(dealt(rows.join(large, is_large, "left_semi"), total)), True
 
 
 def running(
@@ -125,7 +137,7 @@ def running(
     otherwise remove copies first with ``dropDuplicates``, whose partial
     aggregation collapses them before the shuffle.
 
-    When a key is split, the bucketed input is stored as Parquet in the shared
+    When a key is split, the input is stored as Parquet in the shared
     checkpoint folder: the bucket totals and the final window both read it,
     so the upstream plan runs once and a lost executor does not replay it.
     """
@@ -133,8 +145,9 @@ def running(
     order = list(order)
     rpb = rows_per_bucket(df, rows_per_bucket_override)
     cols = df.columns
-    x = df.select(*[F.col(c) for c in cols], *[a.value.alias(f"_v{i}") for i, a in enumerate(aggs)])
-    x, split = with_buckets(x, keys, order, rpb)
+    x, split = with_buckets(df, keys, order, rpb)
+    # The values repeat columns of the input, so they are added after it is stored.
+    x = x.select("*", *[a.value.alias(f"_v{i}") for i, a in enumerate(aggs)])
     vnames = [f"_v{i}" for i in range(len(aggs))]
     data = x.withColumn("_k", F.lit(1))
     if split:
@@ -142,9 +155,9 @@ def running(
         wb = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
             Window.unboundedPreceding, -1
         )
-        counted = x
+        counted = x.where("_b >= 0")
         if distinct:
-            counted = x.groupBy(*keys, "_b", *order).agg(*[F.first(v).alias(v) for v in vnames])
+            counted = counted.groupBy(*keys, "_b", *order).agg(*[F.first(v).alias(v) for v in vnames])
         totals = counted.groupBy(*keys, "_b").agg(*[_OPS[a.op](v).alias(v) for a, v in zip(aggs, vnames)])
         carry = totals.select(
             *keys,

@@ -174,3 +174,14 @@ def test_neighbors_distinct_ignores_copies(spark, rpb):
         for i, s in enumerate(seqs):
             want[s] = (i + 1, seqs[i + 1] if i + 1 < len(seqs) else None)
     assert got == want
+
+
+def test_only_large_keys_are_dealt_to_ranges(spark):
+    from clickloom.operators.scan import with_buckets
+
+    rows = [(None, i) for i in range(300)] + [("hot", i) for i in range(300)] + [(f"k{i % 50}", i) for i in range(1000)]
+    out, split = with_buckets(spark.createDataFrame(rows, "k string, ts bigint"), ["k"], ["ts"], 100)
+    got = {(r["k"] in (None, "hot"), r["_b"] >= 0): r["count"] for r in
+           out.groupBy("k", "_b").count().groupBy("k", "_b").agg(F.sum("count").alias("count")).collect()}
+    assert split and set(got) == {(True, True), (False, False)}
+    assert sorted(map(tuple, out.select("k", "ts").collect()), key=str) == sorted(rows, key=str)
