@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.watermarks import bounded_disorder
-from clickloom.session import checkpointed, ensure_checkpoint_dir
+from clickloom.session import checkpointed, ensure_checkpoint_dir, stored
 
 
 def followups(
@@ -152,7 +152,8 @@ def rearmed_report(clicks: DataFrame, period_ms: int = 10_000, **kw) -> DataFram
     from clickloom.operators.scan import rows_per_bucket
 
     rpb = rows_per_bucket(clicks, kw.get("rows_per_bucket_override"))
-    rows = clicks.select("user", "seq", "ts_ms")
+    # Read to find busy users, and for each way to walk.
+    rows = stored(clicks.select("user", "seq", "ts_ms"), "clicks")
     hot = checkpointed(rows.groupBy("user").count().where(F.col("count") > rpb).select("user"))
     schema = "user string, fire_ts_ms bigint, cnt bigint"
 

@@ -185,3 +185,20 @@ def test_only_large_keys_are_dealt_to_ranges(spark):
            out.groupBy("k", "_b").count().groupBy("k", "_b").agg(F.sum("count").alias("count")).collect()}
     assert split and set(got) == {(True, True), (False, False)}
     assert sorted(map(tuple, out.select("k", "ts").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_periodic_reports_work_out_their_input_once(spark):
+    from clickloom.operators.timers import rearmed_report
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [("busy", i, 1000 * i) for i in range(200)] + [("calm", 200 + i, 1000 * i) for i in range(20)]
+    clicks = spark.createDataFrame(rows, "user string, seq bigint, ts_ms bigint")
+    report = rearmed_report(clicks.mapInPandas(counted, clicks.schema), rows_per_bucket_override=50)
+    assert {r["user"]: r["count"] for r in report.groupBy("user").count().collect()} == {"busy": 19, "calm": 2}
+    assert read.value == len(rows)
