@@ -53,3 +53,25 @@ def test_select_clicks_stream_appends_every_row(spark, odd, tmp_path):
     want = sorted((u or "", n or "") for u, n in duckdb.connect().execute(
         f"""SELECT url, "user" FROM '{odd}/page_views.parquet'""").fetchall())
     assert got == want
+
+
+def test_interval_join_spreads_a_busy_user_over_the_tasks(spark, tmp_path):
+    from clickloom.sources.tables import SCHEMAS
+    from clickloom.streaming.common import read_batches
+    from clickloom.streaming.jobs import interval_join_stream
+
+    start = 1_700_000_000_000
+    views = spark.range(400).select(
+        F.col("id").alias("seq"), F.lit("busy").alias("user"), F.lit("./home").alias("url"),
+        (start + F.col("id") * 5000).alias("ts_ms"), F.timestamp_millis(start + F.col("id") * 5000).alias("arrival_ts"))
+    views.write.parquet(str(tmp_path / "views"))
+    # One order at the time of every tenth click: its range ends at clicks, and crosses slots.
+    orders = [(i, "busy", f"o{i}", " Create", start + i * 5000) for i in range(0, 400, 10)]
+    spark.createDataFrame(orders, SCHEMAS["order_events"]).write.parquet(str(tmp_path / "orders"))
+    interval_join_stream(spark, *(str(tmp_path / n) for n in ("orders", "views", "out", "ck"))).awaitTermination()
+
+    got = sorted((r["order_seq"], r["view_seq"]) for r in read_batches(spark, str(tmp_path / "out")).collect())
+    assert got == [(i, i + k) for i in range(0, 400, 10) for k in (-1, 0, 1, 2) if i + k >= 0]
+    kept = spark.read.format("state-metadata").load(str(tmp_path / "ck")).where("operatorName = 'symmetricHashJoin'")
+    state = spark.read.format("statestore").option("operatorId", kept.first()["operatorId"]).option("joinSide", "right")
+    assert state.load(str(tmp_path / "ck")).select("partition_id").distinct().count() > 1
