@@ -82,9 +82,13 @@ def key_sizes(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return largest or 0, total or 0
 
 
-def with_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], rpb: int) -> tuple[DataFrame, bool]:
+def with_buckets(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], rpb: int, largest: int | None = None
+) -> tuple[DataFrame, bool]:
     """Add the bucket ``_b`` of each row if a key has more than ``rpb`` rows; returns whether it was added.
 
+    ``largest`` is the number of rows of the largest key, for callers that have counted them.
+
     Only the rows of such keys are dealt to ranges; the others get bucket -1.
     The ranges are stored as Parquet in the shared folder: a row's bucket is the
     number of the range it was dealt to, which must not change when a lost
@@ -97,13 +101,14 @@ def with_buckets(df: DataFrame, keys: Sequence[str], order: Sequence[str], rpb:
     if not keys:
         total = df.count()
         return (dealt(df, total), True) if total > rpb else (df, False)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rpb)
+    if (key_sizes(df, keys)[0] if largest is None else largest) <= rpb:
+        return df, False
+    # Read for the large keys, for the ranges and for the other keys, so that the steps before run once.
+    rows = stored(df, "rows")
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rpb)
     large = checkpointed(sizes.toDF(*[f"_large{i}" for i in range(len(keys))], "_n"))
     total = large.agg(F.sum("_n")).first()[0]
-    if total is None:
-        return df, False
-    # Read for the ranges and for the other keys, so that the steps before run once.
-    rows, large = stored(df, "rows"), F.broadcast(large.drop("_n"))
+    large = F.broadcast(large.drop("_n"))
     is_large = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_large{i}")) for i, k in enumerate(keys)])
     others = rows.join(large, is_large, "left_anti").withColumn("_b", F.lit(-1))
     return others.unionByName(dealt(rows.join(large, is_large, "left_semi"), total)), True

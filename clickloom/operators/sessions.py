@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.time import MINUTE
-from clickloom.operators.scan import rows_per_bucket, with_buckets
+from clickloom.operators.scan import key_sizes, rows_per_bucket, with_buckets
 from clickloom.session import checkpointed
 
 GAP_MS = 30 * MINUTE
+#: About how many clicks one task may sort, so that its memory does not grow with the table.
+ROWS_PER_TASK = 1_000_000
 
 
 def _session_start(before: Column, gap_ms: int) -> Column:
@@ -39,14 +43,22 @@ def with_session(clicks: DataFrame, gap_ms: int = GAP_MS, rows_per_bucket_overri
     A session ends where the user's next click comes more than ``gap_ms`` later.
     A user with very many clicks is dealt to several buckets, each of which is
     told how the one before it ended, so all clicks are shuffled by user once.
+    More clicks are dealt to more tasks.
     """
     order = ["ts_ms", "seq"]
-    rows, split = with_buckets(clicks, ["user"], order, rows_per_bucket(clicks, rows_per_bucket_override))
+    largest, total = key_sizes(clicks, ["user"])
+    rows, split = with_buckets(clicks, ["user"], order, rows_per_bucket(clicks, rows_per_bucket_override), largest)
     if split:
         keys = ["user", "_b"]
-        rows = rows.join(F.broadcast(_carried(rows, gap_ms)), keys, "left")
+        carried = F.broadcast(_carried(rows, gap_ms))
     else:
         keys = ["user"]
+    tasks = math.ceil(total / ROWS_PER_TASK)
+    if tasks > int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        rows = rows.repartition(tasks, *keys)
+    if split:
+        rows = rows.join(carried, keys, "left")
+    else:
         rows = rows.withColumns({"_last": F.lit(None).cast("bigint"), "_start": F.lit(None).cast("bigint")})
     in_order = Window.partitionBy(*keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,7 +6,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickloom.operators import sessions
 from clickloom.operators.sessions import top_partners, with_session
 
 
@@ -42,3 +44,13 @@ def test_sessions_of_busy_users_go_on_from_bucket_to_bucket(spark):
         assert {r["seq"]: r["session_ms"] for r in found.collect()} == want
         # All clicks are sorted by user once, and not again to find where sessions start.
         assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") <= 2
+
+
+@pytest.mark.parametrize("rows_per_bucket", [None, 500])
+def test_more_clicks_are_dealt_to_more_tasks(spark, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 250)
+    user = F.when(F.col("id") % 4 == 0, "busy").otherwise(F.concat(F.lit("u"), (F.col("id") % 997).cast("string")))
+    clicks = spark.range(4000).select(user.alias("user"), (F.col("id") * 1000).alias("ts_ms"), F.col("id").alias("seq"))
+    seen = sessions.with_session(clicks, 60_000, rows_per_bucket).where("user != 'busy'")
+    sizes = [r["count"] for r in seen.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 500
