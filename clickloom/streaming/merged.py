@@ -21,6 +21,7 @@ from clickloom.operators.aggregates import as_changelog
 from clickloom.operators.scan import Agg, running
 from clickloom.operators.timers import rearmed_report
 from clickloom.operators.windows import clicks_per_tick, counts_at_ticks
+from clickloom.session import stored
 from clickloom.sinks.merged import MergedTable, Staged, add_up, key_bucket
 from clickloom.sources.tables import one_per_seq, read_table_stream
 from clickloom.streaming.common import start_batches, write_batch
@@ -151,15 +152,16 @@ def merge_reports(period_ms: int) -> Callable[[DataFrame, DataFrame], DataFrame]
         latest = old.groupBy("user").agg(F.max("fire_ts_ms").alias("_fire")).join(
             clicks.select("user").distinct(), "user", "left_semi")
         so_far = latest.select("user", F.lit(-1).cast("bigint").alias("seq"), (F.col("_fire") - period_ms).alias("ts_ms"))
-        fires = rearmed_report(clicks.select("user", "seq", "ts_ms").unionByName(so_far), period_ms).select(
-            "user", "fire_ts_ms", F.lit(0).cast("bigint").alias("n"))
+        # Running sums read their input more than once, so each is stored after the costly steps before it.
+        fires = stored(rearmed_report(clicks.select("user", "seq", "ts_ms").unionByName(so_far), period_ms).select(
+            "user", "fire_ts_ms", F.lit(0).cast("bigint").alias("n")), "fires")
         known = old.select("user", "fire_ts_ms", F.col("since_last").alias("n")).unionByName(fires)
         # In descending order a report comes before the clicks of its own time.
         in_time = known.select("user", F.col("fire_ts_ms").alias("at"), F.lit(1).alias("kind"), "n").unionByName(
             clicks.select("user", F.col("ts_ms").alias("at"), F.lit(0).alias("kind"), F.lit(1).cast("bigint").alias("n")))
         dealt = running(in_time, ["user"], ["at", "kind"], [
             Agg("fire_ts_ms", "min", F.when(F.col("kind") == 1, F.col("at")))], descending=True)
-        since = dealt.groupBy("user", "fire_ts_ms").agg(F.sum("n").alias("since_last"))
+        since = stored(dealt.groupBy("user", "fire_ts_ms").agg(F.sum("n").alias("since_last")), "since")
         return running(since, ["user"], ["fire_ts_ms"], [Agg("cnt", "sum", F.col("since_last"))])
 
     return merge

@@ -129,3 +129,11 @@ def test_early_counts_store_no_row_per_tick(spark, tmp_path):
     merged.early_firing_stream(spark, f"{tmp_path}/source", f"{tmp_path}/table", f"{tmp_path}/ck").awaitTermination()
     assert spark.read.parquet(f"{tmp_path}/table/data/*").count() == 20
     assert merged.early_counts(spark, f"{tmp_path}/table").read().count() == 20 * 11
+
+
+def test_reports_are_merged_without_walking_users_again(spark):
+    old = spark.createDataFrame([("a", 10, 1, 1)], merged.REPORTS)
+    clicks = spark.createDataFrame([(2, "a", 5), (3, "a", 11), (4, "b", 7)], "seq bigint, user string, ts_ms bigint")
+    found = merged.merge_reports(10)(old, clicks)
+    assert rows(found.select("user", "fire_ts_ms", "cnt")) == Counter([("a", 10, 2), ("a", 21, 3), ("b", 17, 1)])
+    assert "MapInPandas" not in found._jdf.queryExecution().optimizedPlan().toString()
